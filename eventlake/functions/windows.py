@@ -17,6 +17,34 @@ def tumbling_window(event_time: Column | str = "event_time", duration: str = WIN
     return F.window(event_time, duration)
 
 
+_UNIT_MICROS = {
+    "microsecond": 1,
+    "millisecond": 1_000,
+    "second": 1_000_000,
+    "minute": 60_000_000,
+    "hour": 3_600_000_000,
+    "day": 86_400_000_000,
+}
+
+
+def duration_micros(duration: str) -> int:
+    """Microseconds in a duration such as ``5 minutes`` or ``1 hour``."""
+    amount, unit = duration.split()
+    return int(amount) * _UNIT_MICROS[unit.lower().rstrip("s")]
+
+
+def window_end(event_time: Column | str = "event_time", duration: str = WINDOW_DURATION) -> Column:
+    """The end of the tumbling window holding each event, null for a null time.
+
+    Plain arithmetic equal to ``window(...).end``; unlike ``window`` it does not
+    make the analyzer drop rows whose time is null, so it can sit beside counts
+    of those rows in one aggregate.
+    """
+    size = duration_micros(duration)
+    micros = F.unix_micros(F.col(event_time) if isinstance(event_time, str) else event_time)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)) + F.lit(size))
+
+
 def interval(duration: str) -> Column:
     """A day-time interval literal such as ``10 minutes``."""
     return F.expr(f"INTERVAL {duration}")

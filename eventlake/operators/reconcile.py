@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.functions.windows import WATERMARK_DELAY, WINDOW_DURATION, is_closed, tumbling_window, watermark_of
+from eventlake.functions.windows import WATERMARK_DELAY, WINDOW_DURATION, watermark_of, window_end
 
 
 def bronze_gold_reconciliation(
@@ -26,7 +26,7 @@ def bronze_gold_reconciliation(
     """
     watermark = bronze.select(watermark_of(F.max("event_time"), delay)).scalar()
     timed = F.col("event_time").isNotNull()
-    closed = is_closed(tumbling_window("event_time", window), watermark)
+    closed = window_end("event_time", window) <= watermark
     return bronze.groupBy("category").agg(
         F.count(F.lit(1)).alias("bronze_rows"),
         F.count_if(~timed).alias("null_time_rows"),
