@@ -173,3 +173,7 @@ def _dispatch(spark, args) -> int:
 
 def main() -> None:
     sys.exit(run())
+
+
+if __name__ == "__main__":
+    main()
