@@ -39,7 +39,8 @@ def replay_after_checkpoint_reset(spark: SparkSession, records: DataFrame, layou
     """Rebuild bronze and silver from ``records`` (read from the earliest offsets).
 
     Refuses while a checkpoint still holds offsets, since then the normal restart
-    is the right action. Kept sink folders are moved to ``<folder>.before-replay-<time>``.
+    is the right action. Kept sink folders are moved to ``<folder>.before-replay-<time>``;
+    their commit logs then name the old place, so read them with ``read_part_files``.
     """
     for checkpoint in (layout.bronze_checkpoint, layout.silver_checkpoint):
         if has_offsets(spark, checkpoint):
