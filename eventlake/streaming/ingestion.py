@@ -54,9 +54,24 @@ def start_silver(
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
     query_name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed (window, category) group to silver, once."""
-    return append_stream(silver_rollup(events, window, watermark), layout.silver, layout.silver_checkpoint, trigger, query_name)
+    """Append each closed (window, category) group to silver, once.
+
+    ``state_partitions`` sets how many state-store partitions a new checkpoint
+    gets (default: ``spark.sql.shuffle.partitions``). It is fixed once the
+    checkpoint exists; later starts reuse the stored number.
+    """
+    rollup = silver_rollup(events, window, watermark)
+    if state_partitions is None:
+        return append_stream(rollup, layout.silver, layout.silver_checkpoint, trigger, query_name)
+    conf = events.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return append_stream(rollup, layout.silver, layout.silver_checkpoint, trigger, query_name)
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 @dataclass

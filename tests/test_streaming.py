@@ -164,3 +164,25 @@ def test_restart_on_the_same_checkpoint_adds_nothing(spark, scratch):
     ingest(stream_jobs.archive_stream(spark, tables), layout)
     assert read_table(spark, layout.bronze, EVENT).count() == bronze_before
     assert_same_rows(read_table(spark, layout.silver, SILVER).collect(), silver_before)
+
+
+def test_state_partitions_are_set_for_a_new_checkpoint(spark, scratch):
+    from eventlake.streaming.ingestion import decoded_events, start_silver
+
+    layout = Layout(scratch)
+    query = start_silver(decoded_events(stream_jobs.archive_stream(spark, data_dir("sf0.001"))), layout, "available_now", state_partitions=3)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_stream_publish_to_files_round_trips(spark, scratch):
+    from eventlake.functions.codec import decode_lines
+    from eventlake.sources.publish import publish_stream_to_files
+
+    tables = data_dir("odd")
+    events = spark.readStream.schema(EVENT).option("pathGlobFilter", "bronze_events*.parquet").parquet(tables)
+    query = publish_stream_to_files(events, f"{scratch}/out", f"{scratch}/cp", "available_now")
+    query.awaitTermination()
+    back = decode_lines(spark.read.text(f"{scratch}/out"))
+    assert_same_rows(back.collect(), jobs.read_bronze(spark, tables).collect())
