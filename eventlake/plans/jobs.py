@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.functions.codec import decode_records, encode_events
 from eventlake.operators import reports
+from eventlake.operators.cleaning import category_spellings, collapse_replayed_rollups, drop_retried_copies
 from eventlake.operators.quality import QualityCheckError, at_least, not_null, row_count, validate
 from eventlake.operators.reconcile import bronze_gold_reconciliation as reconcile_bronze_gold
 from eventlake.operators.rollups import closed_window_rollup, window_rollup
@@ -74,6 +75,21 @@ def bronze_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFram
     return reconcile_bronze_gold(read_bronze(spark, tables_dir))
 
 
+def silver_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with replayed rollups collapsed: one row per (window, category), the fullest."""
+    return collapse_replayed_rollups(read_silver(spark, tables_dir))
+
+
+def silver_backfill_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every 5-minute window per category over bronze with retried copies removed."""
+    return window_rollup(drop_retried_copies(read_bronze(spark, tables_dir))).select(*[f.name for f in SILVER.fields])
+
+
+def category_spellings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category spelling in bronze, its canonical name, rows and share of that name."""
+    return category_spellings(read_bronze(spark, tables_dir))
+
+
 # Quality
 
 

@@ -25,6 +25,9 @@ STATEMENTS = {
     "silver_preview": "silver_first_rows.sql",
     "table_row_count": "layer_row_counts.sql",
     "null_category_rows": "silver_null_category.sql",
+    "silver_deduplicated": "silver_fullest_rollup.sql",
+    "silver_backfill_distinct": "rollup_distinct_events.sql",
+    "category_spellings_report": "category_spellings.sql",
 }
 
 
