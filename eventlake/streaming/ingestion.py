@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.codec import decode_records
@@ -37,6 +38,22 @@ def silver_rollup(
     return window_rollup(events, keys=("category",), window=window, watermark=watermark)
 
 
+def distinct_silver_rollup(
+    events: DataFrame, window: str = WINDOW_DURATION, watermark: str = WATERMARK_DELAY
+) -> DataFrame:
+    """The silver rollup counting each ``event_id`` once while the watermark allows.
+
+    Producer retries repeat a record seconds later; the deduplication keeps one
+    row per id and holds the id in state until the watermark passes its event
+    time, so the state holds about one watermark delay of ids.
+    Rows with no event id are kept as they are.
+    """
+    timed = events.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
+    with_id = timed.where(F.col("event_id").isNotNull()).dropDuplicatesWithinWatermark(["event_id"])
+    without_id = timed.where(F.col("event_id").isNull())
+    return window_rollup(with_id.unionByName(without_id), keys=("category",), window=window)
+
+
 def start_bronze(
     events: DataFrame,
     layout: Layout,

@@ -22,8 +22,10 @@ from eventlake.schemas import EVENT, SILVER
 from eventlake.session import run_dir
 from eventlake.sources.tables import read_table
 from eventlake.sources.topic import read_event_lines, read_topic_archive
+from eventlake.streaming.sinks import append_stream
 from eventlake.streaming.ingestion import (
     decoded_events,
+    distinct_silver_rollup,
     ingest,
     last_watermark,
     start_bronze,
@@ -86,6 +88,14 @@ def ingest_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, layout.silver, SILVER)
 
 
+def ingest_silver_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver from the topic with producer retries counted once (by event id, within the watermark)."""
+    layout = Layout(run_dir(spark, "ingest-silver-distinct"))
+    rollup = distinct_silver_rollup(decoded_events(archive_stream(spark, tables_dir)))
+    _finish(append_stream(rollup, layout.silver, layout.silver_checkpoint, "available_now"))
+    return read_table(spark, layout.silver, SILVER)
+
+
 def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze and silver from one decoded stream; per category, what silver does not hold yet."""
     layout = Layout(run_dir(spark, "ingest-fanout"))

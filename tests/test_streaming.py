@@ -186,3 +186,25 @@ def test_stream_publish_to_files_round_trips(spark, scratch):
     query.awaitTermination()
     back = decode_lines(spark.read.text(f"{scratch}/out"))
     assert_same_rows(back.collect(), jobs.read_bronze(spark, tables).collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_distinct_silver_counts_each_event_id_once(spark, folder):
+    from bruteforce import rollup, watermark, WINDOW
+
+    tables = data_dir(folder)
+    messages = pq.read_table(f"{tables}/click_messages.parquet", columns=["value"]).column("value").to_pylist()
+    events = [decode(v) for v in messages]
+    mark = watermark(events)
+    seen, kept = set(), []
+    for e in events:
+        if e["event_time"] is None:
+            continue
+        if e["event_id"] is not None:
+            if e["event_id"] in seen:
+                continue
+            seen.add(e["event_id"])
+        kept.append(e)
+    expected = rollup(kept, keep=lambda s: s + WINDOW <= mark)
+    actual = stream_jobs.ingest_silver_distinct(spark, tables).collect()
+    assert_same_rows(actual, [((s, s + WINDOW), c, n, m) for (s, c), (n, m) in expected.items()])
