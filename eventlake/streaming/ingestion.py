@@ -140,11 +140,12 @@ def start_ingestion(
     trigger: str | Mapping[str, object] | None = None,
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
 ) -> Ingestion:
     """Decode the record stream once and start the bronze and silver queries on it."""
     events = decoded_events(records)
     bronze = start_bronze(events, layout, trigger)
-    silver = start_silver(events, layout, trigger, window, watermark)
+    silver = start_silver(events, layout, trigger, window, watermark, state_partitions=state_partitions)
     return Ingestion(bronze, silver)
 
 
@@ -154,12 +155,13 @@ def ingest(
     trigger: str | Mapping[str, object] | None = "available_now",
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
 ) -> Ingestion:
     """One bounded ingestion run: process what the source holds now, then stop.
 
     Repeating it on the same layout picks up only new records.
     """
-    job = start_ingestion(records, layout, trigger, window, watermark)
+    job = start_ingestion(records, layout, trigger, window, watermark, state_partitions)
     job.wait_until_caught_up()
     return job
 
