@@ -79,3 +79,22 @@ def decode_failure_report(decoded: DataFrame, value: str = "value") -> DataFrame
         F.count_if(decoded_ok & F.col("price").isNull()).alias("no_price"),
         F.count_distinct("event_id").alias("distinct_event_ids"),
     )
+
+
+def top_users(events: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` users with the most events: rows, share of all rows, sessions, products.
+
+    Shows a crawler that holds a large part of the traffic. The per-user counts
+    combine map-side, so the crawler's own rows cost one partial row per task;
+    the distinct counts first group by (user, session) and (user, product). The
+    share divides by a scalar count of all rows. A null user id is its own row.
+    Ties are broken by user id.
+    """
+    total = events.select(F.count(F.lit(1))).scalar()
+    per_user = events.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("product_id").alias("products"),
+    )
+    ranked = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_first()).limit(n)
+    return ranked.select("user_id", "events", (F.col("events") / total).alias("share"), "sessions", "products")

@@ -161,6 +161,11 @@ def table_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def top_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten users with the most bronze events, with their share, sessions and products."""
+    return reports.top_users(read_bronze(spark, tables_dir), 10)
+
+
 def null_category_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows whose category is null, as stored."""
     return reports.null_rows(read_silver(spark, tables_dir), "category")

@@ -28,6 +28,7 @@ STATEMENTS = {
     "silver_deduplicated": "silver_fullest_rollup.sql",
     "silver_backfill_distinct": "rollup_distinct_events.sql",
     "category_spellings_report": "category_spellings.sql",
+    "top_users": "heaviest_users.sql",
 }
 
 

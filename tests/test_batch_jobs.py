@@ -7,7 +7,7 @@ from helpers import assert_same_rows, norm
 from oracle import run
 
 FOLDERS = ["sf0.01", "odd"]
-ORDERED = {"silver_preview"}
+ORDERED = {"silver_preview", "top_users"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
