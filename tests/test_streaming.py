@@ -3,7 +3,6 @@ from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from bruteforce import decode, streaming_silver
 from conftest import data_dir
@@ -208,3 +207,30 @@ def test_distinct_silver_counts_each_event_id_once(spark, folder):
     expected = rollup(kept, keep=lambda s: s + WINDOW <= mark)
     actual = stream_jobs.ingest_silver_distinct(spark, tables).collect()
     assert_same_rows(actual, [((s, s + WINDOW), c, n, m) for (s, c), (n, m) in expected.items()])
+
+
+def test_streaming_silver_equals_batch_rollup_of_closed_windows(spark):
+    from eventlake.functions.codec import decode_records
+    from eventlake.operators.rollups import closed_window_rollup
+
+    tables = data_dir("odd")
+    batch = closed_window_rollup(decode_records(jobs.read_messages(spark, tables)))
+    assert_same_rows(stream_jobs.ingest_silver(spark, tables).collect(), batch.collect())
+
+
+def test_a_burst_shorter_than_window_and_delay_closes_nothing(spark, scratch):
+    from eventlake.operators.quality import QualityCheckError
+    from eventlake.plans.gold import refresh_gold
+
+    # Made-up burst: twenty events within three minutes, as a short manual test sends.
+    rows = [
+        (None, payload(f"b{i}", f"10:0{i % 3}:{i:02d}", "books", 1.0), "clickstream-events", 0, i, DAY, 0)
+        for i in range(20)
+    ]
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(landing)
+    ingest(read_topic_archive(spark, landing), layout)
+    assert read_table(spark, layout.bronze, EVENT).count() == 20
+    assert read_table(spark, layout.silver, SILVER).count() == 0
+    with pytest.raises(QualityCheckError, match="empty"):
+        refresh_gold(spark, layout.silver, f"{scratch}/gold")
