@@ -89,7 +89,7 @@ def test_publish_then_decode_gives_back_bronze(spark, folder):
     messages = jobs.publish_events(spark, tables)
     assert messages.schema.simpleString() == "struct<value:binary>"
     decoded = decode_records(messages)
-    assert_same_rows(decoded.collect(), bronze.collect())
+    assert_same_rows(decoded.collect(), bronze.collect(), exact=True)
 
 
 def test_published_payload_has_all_keys_microseconds_and_bare_nan(spark):
