@@ -61,6 +61,7 @@ def run(argv: list[str] | None = None) -> int:
     ingest.add_argument("--topic", default="clickstream-events")
     ingest.add_argument("--pattern", default=None, help="file name pattern inside the archive folder")
     ingest.add_argument("--available-now", action="store_true", help="stop once caught up")
+    ingest.add_argument("--trigger-interval", default=None, help="micro-batch interval such as '1 minute'")
     ingest.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new silver checkpoint")
 
     files = jobs.add_parser("ingest-files", help="JSON-lines files to bronze")
@@ -113,6 +114,8 @@ def _dispatch(spark, args) -> int:
         from eventlake.streaming.ingestion import start_ingestion
 
         trigger = "available_now" if args.available_now else None
+        if args.trigger_interval and not args.available_now:
+            trigger = {"processingTime": args.trigger_interval}
         job = start_ingestion(_records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions)
         if args.available_now:
             job.wait_until_caught_up()
