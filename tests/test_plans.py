@@ -32,12 +32,10 @@ def test_gold_reads_only_key_and_count(spark):
 
 
 def test_rollup_combines_before_the_shuffle(spark):
-    plan = jobs.closed_silver_from_bronze(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan()
-    text = plan.toString()
-    assert "partial_count" in text or "PartialAggregate" in text or "HashAggregate" in text
     df = jobs.closed_silver_from_bronze(spark, data_dir("sf0.001"))
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count(1), partial_avg(price" in final
     assert "ReadSchema: struct<event_time:timestamp,category:string,price:double>" in final
     assert "ReadSchema: struct<event_time:timestamp>" in final
 
