@@ -52,3 +52,44 @@ def bronze_silver_accounting(bronze: DataFrame, silver: DataFrame) -> DataFrame:
         "silver_events",
         (F.col("bronze_rows") - F.col("silver_events")).alias("unaccounted"),
     )
+
+
+def late_drop_accounting(
+    bronze: DataFrame, silver: DataFrame, window: str = WINDOW_DURATION, delay: str = WATERMARK_DELAY
+) -> DataFrame:
+    """Per category in bronze: where every bronze event went after a streaming run.
+
+    ``bronze`` and ``silver`` are the two sinks of one ingestion. Events without a
+    time never reach silver; events in windows the final watermark has not closed
+    are still in state; silver holds ``silver_events``; the rest were dropped as
+    late. The watermark is taken from bronze, which saw the same events, so
+    ``bronze_rows = null_time_rows + open_window_rows + silver_events + late_dropped``.
+    Spark's own dropped-row metric counts rows after partial aggregation, not
+    events, so this comparison is what counts lost events.
+    """
+    watermark = bronze.select(watermark_of(F.max("event_time"), delay)).scalar()
+    zero = F.lit(0).cast(T.LongType())
+    one = F.lit(1).cast(T.LongType())
+    timed = F.col("event_time").isNotNull()
+    is_open = timed & (window_end("event_time", window) > watermark)
+    stacked = bronze.select(
+        "category",
+        one.alias("b"),
+        F.when(~timed, one).otherwise(zero).alias("n"),
+        F.when(is_open, one).otherwise(zero).alias("o"),
+        zero.alias("s"),
+    ).unionByName(
+        silver.select(
+            "category", zero.alias("b"), zero.alias("n"), zero.alias("o"), F.coalesce(F.col("event_count"), zero).alias("s")
+        )
+    )
+    totals = stacked.groupBy("category").agg(
+        F.sum("b").alias("bronze_rows"),
+        F.sum("n").alias("null_time_rows"),
+        F.sum("o").alias("open_window_rows"),
+        F.sum("s").alias("silver_events"),
+    )
+    late = F.col("bronze_rows") - F.col("null_time_rows") - F.col("open_window_rows") - F.col("silver_events")
+    return totals.where(F.col("bronze_rows") > 0).select(
+        "category", "bronze_rows", "null_time_rows", "open_window_rows", "silver_events", late.alias("late_dropped")
+    )

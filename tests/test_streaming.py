@@ -85,6 +85,14 @@ def test_scenario_windows_close_only_when_the_watermark_passes(spark, scratch):
     assert read_table(spark, layout.bronze, EVENT).count() == 12
     gold = {r["category"]: r["total_events"] for r in category_totals(read_table(spark, layout.silver, SILVER)).collect()}
     assert gold == {"books": 5, "home": 3, None: 1}
+    from eventlake.operators.reconcile import late_drop_accounting
+
+    accounting = {
+        r["category"]: tuple(r)[1:]
+        for r in late_drop_accounting(read_table(spark, layout.bronze, EVENT), read_table(spark, layout.silver, SILVER)).collect()
+    }
+    # bronze rows, no time, open window, in silver, dropped as late
+    assert accounting == {"books": (7, 1, 0, 5, 1), "home": (3, 0, 0, 3, 0), None: (1, 0, 0, 1, 0), "sports": (1, 0, 1, 0, 0)}
     # A further run with nothing new adds nothing to either sink.
     job = ingest(read_topic_archive(spark, landing), layout)
     assert silver_rows(spark, layout) == seen[6]
