@@ -1,15 +1,29 @@
 """JSON payload codec: topic records to typed events, and events back to payloads.
 
-Decoding is Spark's ``from_json`` in its permissive mode against the fixed event
-schema, so it runs inside whole-stage code generation and never fails a record:
+Decoding never fails or drops a record:
 
 * the payload bytes are read as UTF-8, invalid sequences replaced by U+FFFD;
 * anything that is not one JSON object (cut off, plain text, an array, a
-  scalar, empty or null) decodes to eight nulls, and the row is kept;
-* a field whose value cannot take the field's type is null on its own;
+  scalar, trailing text after the object, empty or null) decodes to eight nulls;
 * names match exactly, unknown fields are ignored;
-* ``event_time`` accepts ISO-8601 text with an offset or ``Z`` (any fraction)
-  and JSON numbers of epoch seconds.
+* a field whose JSON value has the wrong type is null on its own: the six text
+  fields take JSON strings only, ``price`` takes JSON numbers only (``NaN`` and
+  infinities included), ``event_time`` takes ISO-8601 text with an offset or
+  ``Z`` (any fraction) or a JSON number of epoch seconds.
+
+The work is one ``from_json`` per record; the checks around it are generated
+code. It reads the text fields and ``event_time`` as text, ``price`` as a double.
+Spark renders a non-string JSON value given for a text field as its JSON text,
+and reads the strings ``"NaN"`` and ``"Infinity"`` as doubles; the few values
+that could be such a case (text that reads as a number, a literal, an object or
+an array; a non-finite price; a numeric ``event_time``) are settled by a strict
+parse of that record alone into a variant, which keeps each value's JSON type.
+A record that also holds a bare ``NaN`` or infinity is not strict JSON; there a
+doubtful price and a numeric ``event_time`` are taken as numbers and a text
+field as text, unless it is the rendering of a bare ``NaN`` or infinity.
+
+Known limits: two objects written back to back decode as the first; a number
+of more than 35 characters given for a text field is kept as its text.
 """
 
 from __future__ import annotations
@@ -18,7 +32,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT, EVENT_FIELDS
+from eventlake.schemas import EVENT_FIELDS
+
+TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
+
+# What the first parse asks for: every field as text, but the price as a double.
+_RAW = T.StructType(
+    [T.StructField(name, T.DoubleType() if name == "price" else T.StringType()) for name in EVENT_FIELDS]
+)
+
+# ISO-8601 date and time with seconds, an optional fraction and a required offset.
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
+# Epoch seconds Spark timestamps can hold: years 1 to 9999.
+_MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
+_JSON_WHITESPACE = " \t\r\n"
 
 # Encoding keeps microseconds and an explicit offset, and writes every key,
 # null fields included, so that decoding gives back the same row.
@@ -34,25 +61,90 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(col.cast(T.StringType()))
 
 
-def decode_payload(text: Column, schema: T.StructType = EVENT) -> Column:
-    """A struct column of the schema's fields, decoded from JSON text."""
-    return F.from_json(text, schema)
+# Text Spark renders for a non-string JSON value: a number, a literal, an object or an
+# array; a bare NaN or infinity comes out in quotes.
+_NUMBER_TEXT = r"^[+-]?[0-9][0-9.eE+-]*$"
+_NON_FINITE_TEXT = ("NaN", "Infinity", "-Infinity", "+Infinity")
+# Numbers are tested by regex only below this length, so identifiers such as
+# UUIDs (36 characters) skip the regex.
+_NUMBER_MAX_LENGTH = 35
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = (), schema: T.StructType = EVENT) -> DataFrame:
-    """One typed event row per topic record.
+def _may_not_be_string(text: Column) -> Column:
+    """True for text that Spark may have rendered from a non-string JSON value."""
+    return F.coalesce(
+        text.startswith("{")
+        | text.startswith("[")
+        | text.startswith('"')
+        | text.isin("true", "false", *_NON_FINITE_TEXT)
+        | ((F.length(text) <= _NUMBER_MAX_LENGTH) & text.rlike(_NUMBER_TEXT)),
+        F.lit(False),
+    )
 
-    ``keep`` names record columns (such as ``partition`` and ``offset``) to carry
-    in front of the event fields. Works on batch and streaming input alike.
-    """
-    data = decode_payload(payload_text(records["value"]), schema).alias("data")
-    return records.select(*keep, data).select(*keep, "data.*")
 
+def _json_kind(strict: Column, name: str) -> Column:
+    """The JSON type of a top-level field (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...)."""
+    return F.schema_of_variant(F.variant_get(strict, f"$.{name}", "variant"))
 
-def decode_lines(lines: DataFrame, column: str = "value", schema: T.StructType = EVENT) -> DataFrame:
+
+def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight event fields decoded from the JSON text column ``text``.
+
+    ``keep`` names columns of ``frame`` to carry in front of the event fields.
+    Works on batch and streaming input alike.
+    """
+    first = frame.select(*keep, F.col(text).alias("_text"), F.from_json(F.col(text), _RAW).alias("_raw"))
+    raw = {name: F.col(f"_raw.{name}") for name in EVENT_FIELDS}
+    price, time_text = raw["price"], raw["event_time"]
+    # A record is flagged when a value may carry the wrong JSON type; only flagged
+    # records are parsed again.
+    flagged = F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False)) | F.coalesce(
+        time_text.rlike(_NUMBER_TEXT), F.lit(False)
+    )
+    for name in TEXT_FIELDS:
+        flagged = flagged | _may_not_be_string(raw[name])
+    # Text after a complete object: the first parse read the object and ignored the rest.
+    trailing = F.coalesce(~F.rtrim(F.col("_text"), F.lit(_JSON_WHITESPACE)).endswith("}"), F.lit(True))
+    # A strict parse keeps each value's JSON type. It runs once, only for a flagged
+    # record, and is null for a record with a bare NaN or infinity (not strict JSON).
+    second = first.select(
+        *keep,
+        "_raw",
+        flagged.alias("_flagged"),
+        F.when(flagged, F.try_parse_json(F.col("_text"))).alias("_strict"),
+        trailing.alias("_trailing"),
+    )
+    strict, settled = F.col("_strict"), ~F.col("_flagged") | F.col("_strict").isNull()
+    whole = ~F.col("_trailing")
+
+    columns = []
+    for name in EVENT_FIELDS:
+        if name == "event_time":
+            seconds = time_text.try_cast(T.DecimalType(38, 6))
+            numeric = F.col("_flagged") & time_text.rlike(_NUMBER_TEXT) & seconds.between(_MIN_SECONDS, _MAX_SECONDS)
+            value = F.when(time_text.rlike(ISO_INSTANT), time_text.try_cast(T.TimestampType())).when(
+                numeric & (strict.isNull() | (_json_kind(strict, name) != "STRING")), F.timestamp_seconds(seconds)
+            )
+            columns.append(F.when(whole, value).alias(name))
+        elif name == "price":
+            columns.append(F.when(whole & (settled | (_json_kind(strict, name) != "STRING")), price).alias(name))
+        else:
+            # Without a strict parse, only the quoted rendering of a bare NaN or infinity is known.
+            rendered = F.coalesce(strict.isNull() & raw[name].isin(*[f'"{t}"' for t in _NON_FINITE_TEXT]), F.lit(False))
+            keep_text = (settled & ~rendered) | (_json_kind(strict, name) == "STRING")
+            columns.append(F.when(whole & keep_text, raw[name]).alias(name))
+    return second.select(*keep, *columns)
+
+
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One typed event row per topic record, decoded from its ``value`` bytes."""
+    with_text = records.select(*keep, payload_text(records["value"]).alias("_payload"))
+    return decode_text(with_text, "_payload", keep)
+
+
+def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """One typed event row per line of text, as read from JSON-lines files."""
-    data = decode_payload(F.col(column), schema).alias("data")
-    return lines.select(data).select("data.*")
+    return decode_text(lines, column)
 
 
 def encode_payload(events: DataFrame) -> Column:

@@ -10,20 +10,29 @@ import math
 import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from decimal import ROUND_HALF_UP, Decimal
 
 STRING_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
 FIELDS = ("event_id", "event_time", "event_type", "user_id", "session_id", "product_id", "category", "price")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}(?::?\d{2})?)$")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 WINDOW = timedelta(minutes=5)
 DELAY = timedelta(minutes=10)
 
 
+MIN_SECONDS, MAX_SECONDS = -62135596800, 253402300799
+
+
 def parse_time(value):
     if isinstance(value, bool):
         return None
-    if isinstance(value, int):
-        return EPOCH + timedelta(seconds=value)
+    if isinstance(value, float):
+        return None  # NaN or an infinity: not a time
+    if isinstance(value, (int, Decimal)):
+        if not MIN_SECONDS <= value <= MAX_SECONDS:
+            return None
+        seconds = Decimal(value).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        return EPOCH + timedelta(microseconds=int(seconds * 1_000_000))
     if not isinstance(value, str):
         return None
     m = ISO.match(value)
@@ -35,7 +44,8 @@ def parse_time(value):
         tz = timezone.utc
     else:
         sign = 1 if offset[0] == "+" else -1
-        tz = timezone(sign * timedelta(hours=int(offset[1:3]), minutes=int(offset[4:6])))
+        minutes = offset[3:].lstrip(":") or "0"
+        tz = timezone(sign * timedelta(hours=int(offset[1:3]), minutes=int(minutes)))
     local = datetime(int(year), int(month), int(day), int(hour), int(minute), int(second), micros, tzinfo=tz)
     return local.astimezone(timezone.utc)
 
@@ -45,7 +55,7 @@ def decode(value: bytes | None) -> dict:
     if value is None:
         return empty
     try:
-        obj = json.loads(value.decode("utf-8", errors="replace"))
+        obj = json.loads(value.decode("utf-8", errors="replace"), parse_float=Decimal)
     except ValueError:
         return empty
     if not isinstance(obj, dict):
@@ -54,7 +64,7 @@ def decode(value: bytes | None) -> dict:
     for name in STRING_FIELDS:
         row[name] = obj[name] if isinstance(obj.get(name), str) else None
     price = obj.get("price")
-    row["price"] = float(price) if isinstance(price, (int, float)) and not isinstance(price, bool) else None
+    row["price"] = float(price) if isinstance(price, (int, float, Decimal)) and not isinstance(price, bool) else None
     row["event_time"] = parse_time(obj.get("event_time"))
     if all(row[name] is None for name in FIELDS):
         return empty

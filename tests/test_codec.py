@@ -9,7 +9,7 @@ from conftest import data_dir
 from eventlake.functions.codec import decode_lines, decode_records, encode_events
 from eventlake.plans import jobs
 from eventlake.schemas import EVENT
-from helpers import assert_same_rows
+from helpers import assert_same_rows, norm
 
 UTC = timezone.utc
 
@@ -44,6 +44,43 @@ PAYLOADS = [
 ]
 
 
+# Payloads made up for the test: values of the wrong JSON type and borderline times.
+EDGE_PAYLOADS = [
+    b'{"event_id":7,"category":"home"}',
+    b'{"event_id":"a","category":{"x":1}}',
+    b'{"event_id":"a","category":["x"]}',
+    b'{"event_id":"a","category":true,"event_type":false}',
+    b'{"event_id":"a","category":NaN}',
+    b'{"event_id":"a","category":"123","event_type":"true","user_id":"NaN","session_id":"{x}","product_id":"[1]"}',
+    b'{"event_id":"a","price":"NaN"}',
+    b'{"event_id":"a","price":"Infinity"}',
+    b'{"event_id":"a","price":Infinity}',
+    b'{"event_id":"a","price":-Infinity}',
+    b'{"event_id":"a","price":true}',
+    b'{"event_id":"a","price":12}',
+    b'{"event_id":"a","price":1e400}',
+    b'{"event_id":"a","event_time":"2026-01-01T10:00:00"}',
+    b'{"event_id":"a","event_time":"2026-01-01"}',
+    b'{"event_id":"a","event_time":"2026-01-01 10:00:00+00:00"}',
+    b'{"event_id":"a","event_time":1767261600.5}',
+    b'{"event_id":"a","event_time":-1.5}',
+    b'{"event_id":"a","event_time":"1767261600"}',
+    b'{"event_id":"a","event_time":1e30}',
+    b'{"event_id":"a","event_time":true}',
+    b'{"event_id":"a","event_time":{"t":1}}',
+    b'{"event_id":"a","event_time":"2026-01-01T10:00:00+0530"}',
+    b'{"event_id":"a","event_time":"2026-01-01T10:00:00+05"}',
+    b'{"event_id":"a","event_time":"2026-01-01T10:00:00.1234567Z"}',
+    b'{"event_id":"a"} trailing',
+    b'{"event_id":"a"}\n  ',
+    b'  {"event_id":"a"}',
+    b'{"event_id":"a","event_id":"b"}',
+    b'{"event_id":"a","extra":{"event_id":"nested"},"category":null}',
+    b'7',
+    b'"text"',
+]
+
+
 def decoded_rows(spark, payloads):
     records = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "offset bigint, value binary")
     return sorted(decode_records(records, keep=("offset",)).collect(), key=lambda r: r["offset"])
@@ -67,6 +104,20 @@ def test_decoding_matches_plain_python_rules_on_built_payloads(spark):
     assert_same_rows([tuple(r)[1:] for r in rows], expected)
 
 
+def test_values_of_the_wrong_json_type_are_null_alone(spark):
+    rows = decoded_rows(spark, EDGE_PAYLOADS)
+    expected = [tuple(decode(p)[f] for f in FIELDS) for p in EDGE_PAYLOADS]
+    for row, want, payload in zip(rows, expected, EDGE_PAYLOADS):
+        assert norm(tuple(row)[1:], exact=True) == norm(want, exact=True), payload
+    by_payload = dict(zip(EDGE_PAYLOADS, rows))
+    assert by_payload[b'{"event_id":7,"category":"home"}']["event_id"] is None
+    assert by_payload[b'{"event_id":"a","price":"NaN"}']["price"] is None
+    assert by_payload[b'{"event_id":"a","price":Infinity}']["price"] == float("inf")
+    assert by_payload[b'{"event_id":"a","event_time":"2026-01-01T10:00:00"}']["event_time"] is None
+    assert by_payload[b'{"event_id":"a","event_time":1767261600.5}']["event_time"] == datetime(2026, 1, 1, 10, 0, 0, 500000)
+    assert by_payload[b'{"event_id":"a"} trailing']["event_id"] is None
+
+
 def test_invalid_utf8_inside_a_string_becomes_replacement_character(spark):
     rows = decoded_rows(spark, [b'{"event_id":"k","category":"ho\xc3me"}'])
     assert rows[0]["category"] == "ho�me"
