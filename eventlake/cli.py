@@ -63,6 +63,7 @@ def run(argv: list[str] | None = None) -> int:
     ingest.add_argument("--available-now", action="store_true", help="stop once caught up")
     ingest.add_argument("--trigger-interval", default=None, help="micro-batch interval such as '1 minute'")
     ingest.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new silver checkpoint")
+    ingest.add_argument("--strict-decode", action="store_true", help="apply JSON value types exactly")
 
     files = jobs.add_parser("ingest-files", help="JSON-lines files to bronze")
     files.add_argument("--root", required=True)
@@ -116,7 +117,9 @@ def _dispatch(spark, args) -> int:
         trigger = "available_now" if args.available_now else None
         if args.trigger_interval and not args.available_now:
             trigger = {"processingTime": args.trigger_interval}
-        job = start_ingestion(_records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions)
+        job = start_ingestion(
+            _records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions, strict=args.strict_decode
+        )
         if args.available_now:
             job.wait_until_caught_up()
         else:

@@ -1,29 +1,31 @@
 """JSON payload codec: topic records to typed events, and events back to payloads.
 
-Decoding never fails or drops a record:
-
-* the payload bytes are read as UTF-8, invalid sequences replaced by U+FFFD;
-* anything that is not one JSON object (cut off, plain text, an array, a
-  scalar, trailing text after the object, empty or null) decodes to eight nulls;
-* names match exactly, unknown fields are ignored;
-* a field whose JSON value has the wrong type is null on its own: the six text
-  fields take JSON strings only, ``price`` takes JSON numbers only (``NaN`` and
-  infinities included), ``event_time`` takes ISO-8601 text with an offset or
-  ``Z`` (any fraction) or a JSON number of epoch seconds.
-
-The work is one ``from_json`` per record; the checks around it are generated
-code. It reads the text fields and ``event_time`` as text, ``price`` as a double.
-Spark renders a non-string JSON value given for a text field as its JSON text,
-and reads the strings ``"NaN"`` and ``"Infinity"`` as doubles; the few values
-that could be such a case (text that reads as a number, a literal, an object or
-an array; a non-finite price; a numeric ``event_time``) are settled by a strict
-parse of that record alone into a variant, which keeps each value's JSON type.
-A record that also holds a bare ``NaN`` or infinity is not strict JSON; there a
-doubtful price and a numeric ``event_time`` are taken as numbers and a text
-field as text, unless it is the rendering of a bare ``NaN`` or infinity.
-
-Known limits: two objects written back to back decode as the first; a number
-of more than 35 characters given for a text field is kept as its text.
+Decoding never fails or drops a record: the payload bytes are read as UTF-8
+(invalid sequences replaced by U+FFFD), anything that is not a JSON object
+(cut off, plain text, an array, a scalar, empty or null) decodes to eight
+nulls, names match exactly and unknown fields are ignored. A value that cannot
+take its field's type is null on its own. ``event_time`` takes ISO-8601 text
+with an offset or ``Z`` (any fraction) and JSON numbers of epoch seconds.
+
+Two modes:
+
+* the default is Spark's ``from_json`` against the event schema, one parse per
+  record. It is lenient where Spark is: a number or object sent for a text
+  field is kept as its JSON text, the strings ``"NaN"`` and ``"Infinity"`` are
+  read as prices, time text without an offset is read in the session zone, and
+  text after a complete object is ignored;
+* ``strict=True`` applies the JSON types exactly: text fields take JSON strings
+  only, ``price`` JSON numbers only (``NaN`` and infinities included),
+  ``event_time`` needs an offset and may be a fractional number of seconds, and
+  text after the object voids the record. Values that could be such a case are
+  found by cheap tests and settled by a strict parse of that record alone into
+  a variant, which keeps each value's JSON type. It costs a regex per short
+  text field and per time, about twice the default on one core. A record that
+  also holds a bare ``NaN`` or infinity is not strict JSON; there a doubtful
+  price and a numeric time are taken as numbers and a text field as text,
+  unless it is the rendering of a bare ``NaN`` or infinity. Known limits: two
+  objects written back to back decode as the first; a number of more than 35
+  characters sent for a text field is kept as its text.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT_FIELDS
+from eventlake.schemas import EVENT, EVENT_FIELDS
 
 TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
 
@@ -87,12 +89,15 @@ def _json_kind(strict: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(strict, f"$.{name}", "variant"))
 
 
-def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """The eight event fields decoded from the JSON text column ``text``.
 
     ``keep`` names columns of ``frame`` to carry in front of the event fields.
     Works on batch and streaming input alike.
     """
+    if not strict:
+        data = F.from_json(F.col(text), EVENT).alias("_data")
+        return frame.select(*keep, data).select(*keep, "_data.*")
     first = frame.select(*keep, F.col(text).alias("_text"), F.from_json(F.col(text), _RAW).alias("_raw"))
     raw = {name: F.col(f"_raw.{name}") for name in EVENT_FIELDS}
     price, time_text = raw["price"], raw["event_time"]
@@ -136,15 +141,15 @@ def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = ()) -> Data
     return second.select(*keep, *columns)
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode_records(records: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
     """One typed event row per topic record, decoded from its ``value`` bytes."""
     with_text = records.select(*keep, payload_text(records["value"]).alias("_payload"))
-    return decode_text(with_text, "_payload", keep)
+    return decode_text(with_text, "_payload", keep, strict)
 
 
-def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+def decode_lines(lines: DataFrame, column: str = "value", strict: bool = False) -> DataFrame:
     """One typed event row per line of text, as read from JSON-lines files."""
-    return decode_text(lines, column)
+    return decode_text(lines, column, strict=strict)
 
 
 def encode_payload(events: DataFrame) -> Column:

@@ -179,6 +179,11 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_records(read_messages(spark, tables_dir), keep=("partition", "offset"))
 
 
+def json_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each topic record decoded with the JSON types applied exactly (see the codec's strict mode)."""
+    return decode_records(read_messages(spark, tables_dir), keep=("partition", "offset"), strict=True)
+
+
 def decode_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of null, undecodable and incomplete records in the topic archive."""
     decoded = decode_records(read_messages(spark, tables_dir), keep=("value",))

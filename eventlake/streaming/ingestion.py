@@ -26,9 +26,12 @@ from eventlake.streaming.sinks import append_stream
 log = logging.getLogger(__name__)
 
 
-def decoded_events(records: DataFrame) -> DataFrame:
-    """The event stream: one typed row per topic record, in the bronze schema."""
-    return decode_records(records)
+def decoded_events(records: DataFrame, strict: bool = False) -> DataFrame:
+    """The event stream: one typed row per topic record, in the bronze schema.
+
+    ``strict`` applies the JSON types exactly (see the codec).
+    """
+    return decode_records(records, strict=strict)
 
 
 def silver_rollup(
@@ -141,9 +144,10 @@ def start_ingestion(
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
+    strict: bool = False,
 ) -> Ingestion:
     """Decode the record stream once and start the bronze and silver queries on it."""
-    events = decoded_events(records)
+    events = decoded_events(records, strict)
     bronze = start_bronze(events, layout, trigger)
     silver = start_silver(events, layout, trigger, window, watermark, state_partitions=state_partitions)
     return Ingestion(bronze, silver)
