@@ -81,7 +81,7 @@ def in_range(column: str, minimum: float | None = None, maximum: float | None =
         bad = bad | (value < F.lit(minimum))
     if maximum is not None:
         bad = bad | (value > F.lit(maximum))
-    name = name or f"{column}_between_{minimum}_{maximum}"
+    name = name or f"{column}_in_range"
     observed = F.count_if(F.coalesce(bad, F.lit(False)))
     return Rule(name, observed, _pass_column(name) == 0, f"{column} must lie in [{minimum}, {maximum}]")
 

@@ -48,13 +48,18 @@ def distinct_silver_rollup(
 
     Producer retries repeat a record seconds later; the deduplication keeps one
     row per id and holds the id in state until the watermark passes its event
-    time, so the state holds about one watermark delay of ids.
-    Rows with no event id are kept as they are.
+    time, so the state holds about one watermark delay of ids. ``events`` must
+    carry the record's ``partition`` and ``offset``: a row without an event id is
+    keyed by them, so it is never merged with another.
     """
-    timed = events.where(F.col("event_time").isNotNull()).withWatermark("event_time", watermark)
-    with_id = timed.where(F.col("event_id").isNotNull()).dropDuplicatesWithinWatermark(["event_id"])
-    without_id = timed.where(F.col("event_id").isNull())
-    return window_rollup(with_id.unionByName(without_id), keys=("category",), window=window)
+    record = F.concat_ws(":", F.lit("record"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+    keyed = (
+        events.where(F.col("event_time").isNotNull())
+        .withWatermark("event_time", watermark)
+        .withColumn("_dedup_key", F.when(F.col("event_id").isNotNull(), F.concat(F.lit("id:"), F.col("event_id"))).otherwise(record))
+    )
+    unique = keyed.dropDuplicatesWithinWatermark(["_dedup_key"]).drop("_dedup_key")
+    return window_rollup(unique, keys=("category",), window=window)
 
 
 def start_bronze(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventlake.functions.codec import decode_lines
+from eventlake.functions.codec import decode_lines, decode_records
 from eventlake.layout import Layout
 from eventlake.operators.reconcile import bronze_silver_accounting
 from eventlake.schemas import EVENT, SILVER
@@ -91,7 +91,8 @@ def ingest_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_silver_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver from the topic with producer retries counted once (by event id, within the watermark)."""
     layout = Layout(run_dir(spark, "ingest-silver-distinct"))
-    rollup = distinct_silver_rollup(decoded_events(archive_stream(spark, tables_dir)))
+    events = decode_records(archive_stream(spark, tables_dir), keep=("partition", "offset"))
+    rollup = distinct_silver_rollup(events)
     _finish(append_stream(rollup, layout.silver, layout.silver_checkpoint, "available_now"))
     return read_table(spark, layout.silver, SILVER)
 

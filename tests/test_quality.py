@@ -108,3 +108,9 @@ def test_suite_is_one_aggregate_over_one_scan(spark, tmp_path):
     spark.createDataFrame(BASE, SILVER).write.parquet(path)
     plan = validate_silver(spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
+
+
+def test_in_range_counts_values_outside_and_ignores_nulls(spark):
+    df = spark.createDataFrame([(1,), (5,), (11,), (None,), (-2,)], "v int")
+    row = quality.validate(df, [quality.in_range("v", 0, 10)]).first()
+    assert (row["rule"], row["observed"], row["success"]) == ("v_in_range", 2, False)
