@@ -1,4 +1,4 @@
-"""DuckDB statements that state what the batch jobs return.
+"""DuckDB statements of what the batch jobs return.
 
 They run over the tables registered as views under their names and serve as an
 independent statement of each job's result in the tests. The statement files

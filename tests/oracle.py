@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the test tables, registered as views under their names."""
+"""Run result statements in DuckDB over the test tables, registered as views under their names."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@ import pytest
 
 from conftest import data_dir
 from eventlake.plans import jobs
-from eventlake.plans.reference_sql import STATEMENTS, statement
+from eventlake.plans.result_sql import STATEMENTS, statement
 from helpers import assert_same_rows, norm
 from oracle import run
 
@@ -12,7 +12,7 @@ ORDERED = {"silver_preview", "top_users"}
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_its_reference_sql(spark, name, folder):
+def test_job_matches_its_result_statement(spark, name, folder):
     tables = data_dir(folder)
     result = getattr(jobs, name)(spark, tables)
     actual = result.collect()
