@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,13 +40,13 @@ def replay_after_checkpoint_reset(spark: SparkSession, records: DataFrame, layou
     """Rebuild bronze and silver from ``records`` (read from the earliest offsets).
 
     Refuses while a checkpoint still holds offsets, since then the normal restart
-    is the right action. Kept sink folders are moved to ``<folder>.before-replay-<time>``;
+    is the right action. Kept sink folders are moved to ``<folder>.before-replay-<time>-<id>``;
     their commit logs then name the old place, so read them with ``read_part_files``.
     """
     for checkpoint in (layout.bronze_checkpoint, layout.silver_checkpoint):
         if has_offsets(spark, checkpoint):
             raise RuntimeError(f"checkpoint {checkpoint} is intact; restart the ingestion instead of replaying")
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:6]}"
     kept = {}
     for folder in (layout.bronze, layout.silver):
         if fs.exists(spark, folder):
