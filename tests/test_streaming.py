@@ -242,3 +242,24 @@ def test_a_burst_shorter_than_window_and_delay_closes_nothing(spark, scratch):
     assert read_table(spark, layout.silver, SILVER).count() == 0
     with pytest.raises(QualityCheckError, match="empty"):
         refresh_gold(spark, layout.silver, f"{scratch}/gold")
+
+
+def test_topic_to_gated_gold_end_to_end_and_repeatable(spark, scratch):
+    from eventlake.operators.quality import QualityCheckError
+    from eventlake.operators.reconcile import bronze_silver_accounting
+    from eventlake.plans.gold import refresh_gold
+    from eventlake.schemas import GOLD
+
+    tables = data_dir("sf0.001")
+    layout = Layout(scratch)
+    ingest(stream_jobs.archive_stream(spark, tables), layout)
+    results = []
+    for _ in range(2):
+        result = refresh_gold(spark, layout.silver, layout.gold, raise_on_gate_failure=False)
+        results.append(sorted(map(tuple, read_table(spark, layout.gold, GOLD).collect()), key=repr))
+        # Decoded events without a category form a group of their own, so the gate fails.
+        assert not result.passed and isinstance(result.gate_error, QualityCheckError)
+    assert results[0] == results[1]
+    accounting = bronze_silver_accounting(read_table(spark, layout.bronze, EVENT), read_table(spark, layout.silver, SILVER))
+    held = {r["category"]: r["silver_events"] for r in accounting.collect() if r["silver_events"]}
+    assert dict(results[0]) == held
