@@ -98,3 +98,49 @@ def top_users(events: DataFrame, n: int = 10) -> DataFrame:
     )
     ranked = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_first()).limit(n)
     return ranked.select("user_id", "events", (F.col("events") / total).alias("share"), "sessions", "products")
+
+
+def retried_delivery_report(records: DataFrame) -> DataFrame:
+    """Per topic partition: records, repeats of an earlier record, and the longest delay.
+
+    A repeat has the key and value, byte for byte, of a record that arrived
+    earlier (by send time, then partition and offset), here or in another
+    partition; producers retrying a send leave them, and so do identical junk
+    payloads (empty bodies, gateway error pages). Records with a null value are
+    never repeats. ``max_repeat_delay_ms`` is the longest time from a
+    payload's first arrival to a repeat landing in the partition.
+
+    Payloads are grouped by a SHA-256 digest of key and value, so the shuffles
+    carry 64 hex characters instead of the payload. Both aggregations combine
+    map-side, and the join pairs two aggregated tables: a payload repeated a
+    third of all times is one row per partition by then.
+    """
+    key_digest = F.coalesce(F.sha2(F.col("key"), 256), F.lit(""))
+    digest = F.when(F.col("value").isNotNull(), F.sha2(F.concat(key_digest, F.lit(":"), F.sha2(F.col("value"), 256)), 256))
+    per_partition = records.groupBy(digest.alias("digest"), "partition").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("timestamp").alias("last_ts"),
+        F.min(F.struct(F.col("timestamp").alias("ts"), F.col("offset"))).alias("first_here"),
+    )
+    first = (
+        per_partition.where(F.col("digest").isNotNull())
+        .groupBy("digest")
+        .agg(
+            F.min(
+                F.struct(F.col("first_here.ts").alias("ts"), F.col("partition"), F.col("first_here.offset").alias("offset"))
+            ).alias("first")
+        )
+    )
+    joined = per_partition.join(first, "digest", "left")
+    holds_first = F.coalesce(F.col("first.partition") == F.col("partition"), F.lit(False))
+    repeats = F.when(F.col("digest").isNull(), F.lit(0)).otherwise(F.col("n") - F.when(holds_first, 1).otherwise(0))
+    delay = F.when(repeats > 0, F.unix_millis("last_ts") - F.unix_millis(F.col("first.ts")))
+    return (
+        joined.select("partition", "n", repeats.alias("repeats"), delay.alias("delay"))
+        .groupBy("partition")
+        .agg(
+            F.sum("n").alias("records"),
+            F.sum("repeats").cast("bigint").alias("repeated_records"),
+            F.max("delay").alias("max_repeat_delay_ms"),
+        )
+    )

@@ -190,6 +190,11 @@ def decode_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.decode_failure_report(decoded)
 
 
+def retried_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: records, repeats of an earlier record's key and value, longest delay."""
+    return reports.retried_delivery_report(read_messages(spark, tables_dir))
+
+
 def publish_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze rows published as JSON-lines files; the messages read back as bytes."""
     folder = f"{run_dir(spark, 'publish')}/messages"

@@ -29,6 +29,7 @@ STATEMENTS = {
     "silver_backfill_distinct": "rollup_distinct_events.sql",
     "category_spellings_report": "category_spellings.sql",
     "top_users": "heaviest_users.sql",
+    "retried_deliveries": "repeated_payloads_by_partition.sql",
 }
 
 
