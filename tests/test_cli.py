@@ -34,3 +34,31 @@ def test_ingest_archive_until_caught_up(spark, scratch):
 
     assert run(["ingest", "--root", scratch, "--archive", data_dir("sf0.001"), "--pattern", "click_messages*.parquet", "--available-now"]) == 0
     assert spark.read.parquet(f"{scratch}/data/bronze/events").count() == 1060
+
+
+def test_bronze_suite_gate_preview_and_publish(spark, scratch, capsys):
+    from conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    assert run(["bronze-suite", "--bronze", f"{tables}/bronze_events.parquet"]) == 1
+    assert "event_time_not_null" in capsys.readouterr().out
+    silver(spark, f"{scratch}/silver", ["books"])
+    assert run(["gold-refresh", "--silver", f"{scratch}/silver", "--gold", f"{scratch}/gold"]) == 0
+    assert run(["gold-gate", "--gold", f"{scratch}/gold"]) == 0
+    assert run(["preview", "--silver", f"{scratch}/silver", "--rows", "5"]) == 0
+    assert "Columns: ['window', 'category', 'event_count', 'avg_price']" in capsys.readouterr().out
+    assert run(["publish", "--events", f"{tables}/bronze_events.parquet", "--folder", f"{scratch}/lines"]) == 0
+    assert spark.read.text(f"{scratch}/lines").count() == 606
+    assert run(["ingest-files", "--root", f"{scratch}/lake", "--landing", f"{scratch}/lines"]) == 0
+    assert spark.read.parquet(f"{scratch}/lake/data/bronze/events").count() == 606
+
+
+def test_replay_command_refuses_an_intact_checkpoint(spark, scratch):
+    import pytest
+    from conftest import data_dir
+
+    tables = data_dir("sf0.001")
+    args = ["--root", scratch, "--archive", tables, "--pattern", "click_messages*.parquet"]
+    assert run(["ingest", *args, "--available-now"]) == 0
+    with pytest.raises(RuntimeError, match="intact"):
+        run(["replay", *args])
