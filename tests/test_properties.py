@@ -76,3 +76,44 @@ def test_closed_window_rollup_matches_plain_python(spark, rows):
     mark = watermark(plain)
     expected = {} if mark is None else rollup(plain, keep=lambda s: s + WINDOW <= mark)
     assert_same_rows(closed_window_rollup(events).collect(), expected_rows(expected))
+
+
+delivery_event = st.tuples(
+    st.integers(0, 2),
+    st.integers(0, 3 * 3600).map(lambda s: BASE + timedelta(seconds=s)),
+    st.sampled_from([None, "books", "home"]),
+    st.one_of(st.none(), st.integers(0, 1000).map(lambda c: c / 10)),
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(delivery_event, min_size=1, max_size=40))
+def test_streaming_silver_follows_the_delivery_rule(spark, rows):
+    import json
+
+    from bruteforce import streaming_silver
+    from eventlake.layout import Layout
+    from eventlake.schemas import SILVER, TOPIC_RECORD
+    from eventlake.session import run_dir
+    from eventlake.sources.tables import read_table
+    from eventlake.sources.topic import read_topic_archive
+    from eventlake.streaming.ingestion import ingest
+
+    root = run_dir(spark, "property")
+    landing, layout = f"{root}/landing", Layout(f"{root}/lake")
+    deliveries = []
+    for number in range(3):
+        batch = [(t, c, p) for d, t, c, p in rows if d == number]
+        deliveries.append([{"event_time": t, "category": c, "price": p} for t, c, p in batch])
+        if not batch:
+            continue
+        # Made-up records for the generated events of this delivery.
+        records = [
+            (None, json.dumps({"event_time": t.isoformat(), "category": c, "price": p}).encode(), "t", 0, i, BASE, 0)
+            for i, (t, c, p) in enumerate(batch)
+        ]
+        spark.createDataFrame(records, TOPIC_RECORD).write.mode("append").parquet(landing)
+        ingest(read_topic_archive(spark, landing), layout)
+    expected = streaming_silver([d for d in deliveries if d])
+    actual = read_table(spark, layout.silver, SILVER).collect()
+    assert_same_rows(actual, expected_rows(expected))
