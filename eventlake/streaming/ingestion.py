@@ -72,6 +72,12 @@ def start_bronze(
     return append_stream(events, layout.bronze, layout.bronze_checkpoint, trigger, query_name)
 
 
+# Silver's state holds one row per open (window, category), and its shuffle carries
+# partial aggregates only, so a few partitions are enough at any data volume. More
+# would write more, smaller files per micro-batch and commit more state stores.
+STATE_PARTITIONS_CAP = 16
+
+
 def start_silver(
     events: DataFrame,
     layout: Layout,
@@ -84,14 +90,15 @@ def start_silver(
     """Append each closed (window, category) group to silver, once.
 
     ``state_partitions`` sets how many state-store partitions a new checkpoint
-    gets (default: ``spark.sql.shuffle.partitions``). It is fixed once the
-    checkpoint exists; later starts reuse the stored number.
+    gets; by default ``spark.sql.shuffle.partitions``, capped at
+    ``STATE_PARTITIONS_CAP``. It is fixed once the checkpoint exists; later
+    starts reuse the stored number.
     """
     rollup = silver_rollup(events, window, watermark)
-    if state_partitions is None:
-        return append_stream(rollup, layout.silver, layout.silver_checkpoint, trigger, query_name)
     conf = events.sparkSession.conf
     previous = conf.get("spark.sql.shuffle.partitions")
+    if state_partitions is None:
+        state_partitions = min(int(previous), STATE_PARTITIONS_CAP)
     conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         return append_stream(rollup, layout.silver, layout.silver_checkpoint, trigger, query_name)

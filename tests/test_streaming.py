@@ -263,3 +263,16 @@ def test_topic_to_gated_gold_end_to_end_and_repeatable(spark, scratch):
     accounting = bronze_silver_accounting(read_table(spark, layout.bronze, EVENT), read_table(spark, layout.silver, SILVER))
     held = {r["category"]: r["silver_events"] for r in accounting.collect() if r["silver_events"]}
     assert dict(results[0]) == held
+
+
+def test_state_partitions_default_to_shuffle_partitions_capped(spark, scratch):
+    from eventlake.streaming.ingestion import STATE_PARTITIONS_CAP, decoded_events, start_silver
+
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        query = start_silver(decoded_events(stream_jobs.archive_stream(spark, data_dir("sf0.001"))), Layout(scratch), "available_now")
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS_CAP
