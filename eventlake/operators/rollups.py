@@ -73,3 +73,28 @@ def category_totals(silver: DataFrame, key: str = "category") -> DataFrame:
     category whose counts are all null totals null.
     """
     return silver.groupBy(key).agg(F.sum("event_count").alias("total_events"))
+
+
+def session_funnel(events: DataFrame, window: str = WINDOW_DURATION, key: str = "category") -> DataFrame:
+    """Per tumbling window and key: sessions active there, and those that viewed, carted, bought.
+
+    A session counts in a (window, key) when it has an event there; a null
+    session id is no session, a null time no window. Two aggregations, each
+    combined map-side: per (window, key, session) the event types seen, then
+    per (window, key) the sessions. A crawler's few sessions are a few rows
+    after the first one, however many events they send.
+    """
+    def saw(kind: str) -> Column:
+        return F.max(F.when(F.col("event_type") == kind, 1).otherwise(0))
+
+    per_session = (
+        events.where(F.col("event_time").isNotNull() & F.col("session_id").isNotNull())
+        .groupBy(tumbling_window("event_time", window).alias("window"), key, "session_id")
+        .agg(saw("view").alias("viewed"), saw("cart").alias("carted"), saw("purchase").alias("bought"))
+    )
+    return per_session.groupBy("window", key).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("viewed").cast("bigint").alias("viewing_sessions"),
+        F.sum("carted").cast("bigint").alias("carting_sessions"),
+        F.sum("bought").cast("bigint").alias("buying_sessions"),
+    )

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.functions.codec import decode_records, encode_events
-from eventlake.operators import reports
+from eventlake.operators import reports, rollups
 from eventlake.operators.cleaning import category_spellings, collapse_replayed_rollups, drop_retried_copies
 from eventlake.operators.quality import QualityCheckError, at_least, not_null, row_count, validate
 from eventlake.operators.reconcile import bronze_gold_reconciliation as reconcile_bronze_gold
@@ -70,6 +70,11 @@ def keyed_window_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 5-minute window and category: sessions, and those that viewed, carted and bought."""
+    return rollups.session_funnel(read_bronze(spark, tables_dir))
+
+
 def bronze_gold_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category, bronze rows split into no-time, open-window and gold events."""
     return reconcile_bronze_gold(read_bronze(spark, tables_dir))

@@ -30,6 +30,7 @@ STATEMENTS = {
     "category_spellings_report": "category_spellings.sql",
     "top_users": "heaviest_users.sql",
     "retried_deliveries": "repeated_payloads_by_partition.sql",
+    "session_funnel": "sessions_by_window_and_category.sql",
 }
 
 
