@@ -276,3 +276,19 @@ def test_state_partitions_default_to_shuffle_partitions_capped(spark, scratch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS_CAP
+
+
+def test_watermark_is_the_same_however_the_topic_is_split(spark, scratch):
+    from pyspark.sql import functions as F
+
+    tables = data_dir("sf0.001")
+    messages = jobs.read_messages(spark, tables)
+    landing, layout = f"{scratch}/landing", Layout(f"{scratch}/lake")
+    job = None
+    for part in [(F.col("offset") % 3) == 0, (F.col("offset") % 3) == 1, (F.col("offset") % 3) == 2]:
+        messages.where(part).write.mode("append").parquet(landing)
+        job = ingest(read_topic_archive(spark, landing), layout)
+    split_mark = last_watermark(job.silver)
+    whole = stream_jobs.watermark_position(spark, tables).first()
+    assert split_mark is not None
+    assert datetime.fromisoformat(split_mark.replace("Z", "+00:00")) == norm(whole["watermark"])
