@@ -67,19 +67,21 @@ def payload_text(value: Column | str = "value") -> Column:
 # array; a bare NaN or infinity comes out in quotes.
 _NUMBER_TEXT = r"^[+-]?[0-9][0-9.eE+-]*$"
 _NON_FINITE_TEXT = ("NaN", "Infinity", "-Infinity", "+Infinity")
-# Numbers are tested by regex only below this length, so identifiers such as
-# UUIDs (36 characters) skip the regex.
+# Numbers are tested by regex only when short and starting with a digit or sign,
+# so identifiers such as UUIDs (36 characters) and words skip the regex.
 _NUMBER_MAX_LENGTH = 35
+_NUMBER_START = (ord("+"), ord("-"), *range(ord("0"), ord("9") + 1))
 
 
 def _may_not_be_string(text: Column) -> Column:
     """True for text that Spark may have rendered from a non-string JSON value."""
+    number_like = F.ascii(text).isin(*_NUMBER_START) & (F.length(text) <= _NUMBER_MAX_LENGTH)
     return F.coalesce(
         text.startswith("{")
         | text.startswith("[")
         | text.startswith('"')
         | text.isin("true", "false", *_NON_FINITE_TEXT)
-        | ((F.length(text) <= _NUMBER_MAX_LENGTH) & text.rlike(_NUMBER_TEXT)),
+        | (number_like & text.rlike(_NUMBER_TEXT)),
         F.lit(False),
     )
 
