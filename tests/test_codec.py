@@ -121,6 +121,7 @@ def test_strict_mode_nulls_values_of_the_wrong_json_type_alone(spark):
 
 
 def test_invalid_utf8_inside_a_string_becomes_replacement_character(spark):
+    # A payload corrupted on purpose for the test: a cut-off two-byte sequence.
     rows = decoded_rows(spark, [b'{"event_id":"k","category":"ho\xc3me"}'])
     assert rows[0]["category"] == "ho�me"
 
