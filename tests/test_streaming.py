@@ -292,3 +292,15 @@ def test_watermark_is_the_same_however_the_topic_is_split(spark, scratch):
     whole = stream_jobs.watermark_position(spark, tables).first()
     assert split_mark is not None
     assert datetime.fromisoformat(split_mark.replace("Z", "+00:00")) == norm(whole["watermark"])
+
+
+def test_fanout_job_ends_when_either_query_stops(spark, scratch):
+    from eventlake.streaming.ingestion import start_ingestion
+
+    job = start_ingestion(stream_jobs.archive_stream(spark, data_dir("sf0.001")), Layout(scratch), trigger=None)
+    job.process_available()
+    assert job.bronze.isActive and job.silver.isActive
+    job.bronze.stop()
+    job.run_until_either_stops(spark)
+    assert not job.silver.isActive
+    assert read_table(spark, Layout(scratch).bronze, EVENT).count() == 1060
