@@ -139,7 +139,7 @@ def _dispatch(spark, args) -> int:
         return 0
     if args.job == "gold-refresh":
         result = gold.refresh_gold(spark, args.silver, args.gold, raise_on_gate_failure=False)
-        print(f"Gold aggregation complete. Rows written: {result.rows_written}")
+        print(f"gold refreshed: {result.rows_written} rows written")
         _print_report(result.gate)
         return 0 if result.passed else 1
     if args.job == "gold-gate":
@@ -153,7 +153,7 @@ def _dispatch(spark, args) -> int:
         return 0 if not quality.failed_rules(rows) else 1
     if args.job == "validated-gold":
         written = gold.refresh_gold_if_valid(spark, args.silver, args.gold)
-        print(f"Gold replaced. Rows written: {written}")
+        print(f"gold replaced: {written} rows written")
         return 0
     if args.job == "bronze-suite":
         from eventlake.plans.jobs import bronze_rules

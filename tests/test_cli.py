@@ -23,7 +23,7 @@ def test_validate_silver_exit_status(spark, scratch, capsys):
 def test_gold_refresh_exit_status_and_rows_written(spark, scratch, capsys):
     silver(spark, f"{scratch}/silver", ["books", "home"])
     assert run(["gold-refresh", "--silver", f"{scratch}/silver", "--gold", f"{scratch}/gold"]) == 0
-    assert "Rows written: 2" in capsys.readouterr().out
+    assert "gold refreshed: 2 rows written" in capsys.readouterr().out
     silver(spark, f"{scratch}/nulls", [None])
     assert run(["gold-refresh", "--silver", f"{scratch}/nulls", "--gold", f"{scratch}/gold2"]) == 1
     assert run(["validated-gold", "--silver", f"{scratch}/nulls", "--gold", f"{scratch}/gold3"]) == 1
