@@ -39,7 +39,7 @@ def enforce_gold_gate(report_rows) -> None:
     nulls = by_rule["category_not_null"]
     if not nulls["success"]:
         raise quality.QualityCheckError(
-            f"gold quality check failed: {nulls['observed']} rows have a null category", ["category_not_null"]
+            f"gold quality check failed: {nulls['observed']} gold rows with a null category", ["category_not_null"]
         )
 
 

@@ -57,7 +57,7 @@ def test_empty_silver_fails_only_row_count_and_gate_says_empty(spark):
 def test_null_categories_fail_not_null_and_the_gate(spark):
     report, gate_error = outcome(spark, BASE + [(w(10, 20), None, 1, 1.0), (w(10, 25), None, 2, 2.0)])
     assert failed(report) == {"category_not_null": 2}
-    assert "1 rows have a null category" in gate_error
+    assert "1 gold rows with a null category" in gate_error
 
 
 def test_null_window_fails_window_rule_only(spark):
