@@ -123,7 +123,7 @@ def _dispatch(spark, args) -> int:
         if args.available_now:
             job.wait_until_caught_up()
         else:
-            job.run_until_either_stops(spark)
+            job.run_until_either_stops()
         return 0
     if args.job == "ingest-files":
         from eventlake.streaming.jobs import ingest_bronze_lines

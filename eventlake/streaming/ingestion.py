@@ -13,7 +13,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -133,13 +133,17 @@ class Ingestion:
             if query.isActive:
                 query.stop()
 
-    def run_until_either_stops(self, spark: SparkSession) -> None:
-        """Block until one query ends (or fails), then stop the other."""
+    def run_until_either_stops(self, poll_seconds: float = 5.0) -> None:
+        """Block until one of the two queries ends (or fails), then stop the other.
+
+        Waits on these two queries only, not on every query of the session.
+        """
         try:
-            spark.streams.awaitAnyTermination()
+            while all(query.isActive for query in self.queries):
+                self.bronze.awaitTermination(poll_seconds / 2)
+                self.silver.awaitTermination(poll_seconds / 2)
         finally:
             self.stop()
-            spark.streams.resetTerminated()
         self._raise_failure()
 
     def _raise_failure(self) -> None:

@@ -301,6 +301,6 @@ def test_fanout_job_ends_when_either_query_stops(spark, scratch):
     job.process_available()
     assert job.bronze.isActive and job.silver.isActive
     job.bronze.stop()
-    job.run_until_either_stops(spark)
+    job.run_until_either_stops(poll_seconds=1)
     assert not job.silver.isActive
     assert read_table(spark, Layout(scratch).bronze, EVENT).count() == 1060
