@@ -74,3 +74,10 @@ def test_decode_failure_report_counts(spark):
         len({d["event_id"] for d in decoded if d["event_id"] is not None}),
     )
     assert tuple(jobs.decode_failure_report(spark, tables).first()) == expected
+
+
+def test_backfill_is_written_to_its_own_table(spark):
+    df = jobs.silver_backfill_from_bronze(spark, data_dir("sf0.001"))
+    files = df.inputFiles()
+    assert files and all("silver-backfill-" in f and "bronze_events" not in f for f in files)
+    assert df.schema.simpleString() == "struct<window:struct<start:timestamp,end:timestamp>,category:string,event_count:bigint,avg_price:double>"
