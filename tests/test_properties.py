@@ -117,3 +117,23 @@ def test_streaming_silver_follows_the_delivery_rule(spark, rows):
     expected = streaming_silver([d for d in deliveries if d])
     actual = read_table(spark, layout.silver, SILVER).collect()
     assert_same_rows(actual, expected_rows(expected))
+
+
+@SETTINGS
+@given(st.lists(timed_event, min_size=1, max_size=60), st.integers(0, 5))
+def test_late_drop_accounting_balances(spark, rows, dropped_groups):
+    from pyspark.sql import functions as F
+
+    from eventlake.operators.reconcile import late_drop_accounting
+
+    events, _ = as_events(spark, rows)
+    silver = closed_window_rollup(events)
+    groups = silver.orderBy(F.col("window.start"), F.col("category").asc_nulls_first()).collect()
+    kept = groups[dropped_groups:]
+    lost = {}
+    for g in groups[:dropped_groups]:
+        lost[g["category"]] = lost.get(g["category"], 0) + g["event_count"]
+    report = late_drop_accounting(events, spark.createDataFrame(kept, silver.schema)).collect()
+    for r in report:
+        assert r["bronze_rows"] == r["null_time_rows"] + r["open_window_rows"] + r["silver_events"] + r["late_dropped"]
+        assert r["late_dropped"] == lost.get(r["category"], 0)
