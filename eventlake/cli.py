@@ -35,12 +35,21 @@ def _session(args):
     return build_session(app_name=f"eventlake-{args.job}", master=args.master)
 
 
+def _source_options(args) -> dict[str, str]:
+    options = {}
+    for item in getattr(args, "option", None) or []:
+        key, _, value = item.partition("=")
+        options[key] = value
+    return options
+
+
 def _records(spark, args):
     from eventlake.sources.topic import read_topic, read_topic_archive
 
+    options = _source_options(args)
     if args.bootstrap_servers:
-        return read_topic(spark, args.bootstrap_servers, args.topic)
-    return read_topic_archive(spark, args.archive, args.pattern)
+        return read_topic(spark, args.bootstrap_servers, args.topic, options=options)
+    return read_topic_archive(spark, args.archive, args.pattern, options=options)
 
 
 def _print_report(rows) -> None:
@@ -64,6 +73,10 @@ def run(argv: list[str] | None = None) -> int:
     ingest.add_argument("--trigger-interval", default=None, help="micro-batch interval such as '1 minute'")
     ingest.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new silver checkpoint")
     ingest.add_argument("--strict-decode", action="store_true", help="apply JSON value types exactly")
+    ingest.add_argument(
+        "--option", action="append", metavar="KEY=VALUE",
+        help="source option, such as maxOffsetsPerTrigger=1000000 or maxFilesPerTrigger=100",
+    )
 
     files = jobs.add_parser("ingest-files", help="JSON-lines files to bronze")
     files.add_argument("--root", required=True)

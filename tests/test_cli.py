@@ -62,3 +62,11 @@ def test_replay_command_refuses_an_intact_checkpoint(spark, scratch):
     assert run(["ingest", *args, "--available-now"]) == 0
     with pytest.raises(RuntimeError, match="intact"):
         run(["replay", *args])
+
+
+def test_ingest_passes_source_options(spark, scratch):
+    from conftest import data_dir
+
+    args = ["ingest", "--root", scratch, "--archive", data_dir("sf0.001"), "--pattern", "click_messages*.parquet"]
+    assert run([*args, "--available-now", "--option", "maxFilesPerTrigger=1"]) == 0
+    assert spark.read.parquet(f"{scratch}/data/bronze/events").count() == 1060
