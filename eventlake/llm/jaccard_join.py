@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_groups
-from eventlake.llm.stored import stored
+from eventlake.llm.stored import keep_ids, stored
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
@@ -81,7 +81,8 @@ def _text_sets(documents: DataFrame, runs: int, words: int) -> DataFrame:
             yield pd.DataFrame({"shingles": [s.tobytes() for s in sets], "buckets": buckets})
 
     found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), split(F.coalesce(documents["text"], F.lit(""))).alias("found"))
-    return found.select("doc_id", "text_hash", "found.*").withColumn("set_id", F.xxhash64("shingles"))
+    rows = found.select("doc_id", "text_hash", "found.*")
+    return rows.select("*", F.when(F.length("shingles") > 0, F.xxhash64("shingles")).alias("set_id"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -102,34 +103,32 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b")
 
 
-def _pair(x: Column, y: Column) -> list[Column]:
-    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
-
-
-def similar_sets(sets: DataFrame, similarity: float, small: int = 50, max_depth: int = 8) -> DataFrame:
+def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = 8) -> DataFrame:
     """Links (a, b) that join all similar sets into their classes, directly or through others.
 
-    A bucket with more than ``small`` members unlike its first one is split again,
+    ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. A
+    bucket with more than ``small`` members unlike its first one is split again,
     ``max_depth`` times at most; what is left then is compared as it is.
     """
-    rows = sets.select("set_id", F.explode("buckets").alias("bucket"))
-    links = None
+    rows = texts.select("set_id", F.explode("buckets").alias("bucket")).distinct()
+    links = sets = None
     for depth in range(1, max_depth + 1):
-        rows = stored(rows.distinct(), "buckets")
+        rows = stored(rows, "buckets")
         shared = rows.groupBy("bucket").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
         met = stored(rows.join(shared, "bucket"), "shared-buckets")
-        to_pivot = met.where("set_id != pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
+        if sets is None:  # only sets that met another one take part from here on
+            sets = member_sets(texts, met.select("set_id").distinct())
+        others = met.where("set_id != pivot")
+        to_pivot = others.select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
         to_pivot = stored(_similar(to_pivot, sets, similarity), "set-links")
         links = to_pivot if links is None else links.unionByName(to_pivot)
 
-        unlike = met.where("set_id != pivot").join(
-            to_pivot, (met["pivot"] == to_pivot["a"]) & (met["set_id"] == to_pivot["b"]), "left_anti"
-        )
-        unlike = stored(unlike, "unlike-sets")
-        crowded = unlike.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > (small if depth < max_depth else 1 << 62))
+        linked = (others["pivot"] == to_pivot["a"]) & (others["set_id"] == to_pivot["b"])
+        unlike = stored(others.join(to_pivot, linked, "left_anti"), "unlike-sets")
+        crowded = unlike.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > small) if depth < max_depth else unlike.where("false")
         few = unlike.join(crowded, "bucket", "left_anti").select("bucket", "set_id")
-        others = met.where("set_id != pivot").select("bucket", F.col("set_id").alias("other"))
-        rest = few.join(others, "bucket").where("set_id != other").select(*_pair(F.col("set_id"), F.col("other"))).distinct()
+        rest = few.join(others.select("bucket", F.col("set_id").alias("other")), "bucket").where("set_id != other")
+        rest = rest.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
         links = links.unionByName(stored(_similar(rest, sets, similarity), "set-links"))
 
         again = stored(met.join(crowded, "bucket", "left_semi").select("set_id", "bucket"), "crowded-buckets")
@@ -140,11 +139,17 @@ def similar_sets(sets: DataFrame, similarity: float, small: int = 50, max_depth:
         def onwards(buckets: pd.Series, shingles: pd.Series) -> pd.Series:
             return pd.Series([child_paths(b, np.frombuffer(s, np.uint32).astype(np.uint64)) for b, s in zip(buckets, shingles)])
 
-        moved = again.join(sets.select("set_id", "shingles"), "set_id")
-        rows = moved.select("set_id", F.explode(onwards("bucket", "shingles")).alias("bucket"))
+        moved = again.join(sets, "set_id")
+        rows = moved.select("set_id", F.explode(onwards("bucket", "shingles")).alias("bucket")).distinct()
     return links
 
 
+def member_sets(texts: DataFrame, set_ids: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingles`` of the given sets, once each."""
+    found = keep_ids(texts.select("set_id", "shingles"), "set_id", stored(set_ids, "set-ids"))
+    return stored(found.dropDuplicates(["set_id"]), "sets")
+
+
 def _runs_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Consecutive rows with equal keys, also where a batch ends among them."""
     held = None
@@ -219,20 +224,19 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, words: int =
     hence no links and a class of its own; null ids come after all others.
     """
     texts = stored(_text_sets(documents, needed_runs(similarity, recall, depth=4), words), "shingles")
-    some = texts.where(F.length("shingles") > 0)
+    some = texts.where("set_id IS NOT NULL")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     copies = some.groupBy("set_id").agg(F.count("*").alias("copies"), F.min(order).alias("first"))
-    sets = some.select("set_id", "shingles", "buckets").dropDuplicates(["set_id"])
-    sets = stored(sets, "sets")
-    groups = stored(connected_groups(similar_sets(sets, similarity), "a", "b"), "set-classes")
+    groups = stored(connected_groups(similar_sets(some, similarity), "a", "b"), "set-classes")
     members = groups.join(copies, groups["node"] == copies["set_id"]).select(F.col("root").alias("class"), "set_id", "copies")
-    links = count_links(members.join(sets.select("set_id", "shingles"), "set_id"), similarity)
+    shingles = member_sets(some, groups.select(F.col("node").alias("set_id")))
+    links = count_links(members.join(shingles, "set_id"), similarity)
 
     classed = copies.join(groups, copies["set_id"] == groups["node"], "left").withColumn("class", F.coalesce("root", "set_id"))
     named = classed.groupBy("class").agg(F.min("first").alias("head"))
     per_set = classed.join(named, "class").join(links, "set_id", "left")
     per_set = per_set.select("set_id", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = texts.select("doc_id", "text_hash", F.when(F.length("shingles") > 0, F.col("set_id")).alias("set_id")).join(per_set, "set_id", "left")
+    found = texts.select("doc_id", "text_hash", "set_id").join(per_set, "set_id", "left")
     alone = F.col("set_id").isNull()
     return found.select(
         "doc_id",

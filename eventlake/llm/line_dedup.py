@@ -21,36 +21,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_groups
-from eventlake.llm.stored import stored
+from eventlake.llm.stored import keep_ids, stored
 
-_BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{N}\n]+"
+_FEATURES = 7
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
 _MAX_BITS = 16  # pairs that differ in more bits are taken as unlike without comparing them
 
 
-def _majority(hashes: Column, planes: int) -> Column:
-    """The bits set in more than half of ``hashes``, of which there are fewer than ``2 ** (planes - 1)``.
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """Adds the 64-bit SimHash of each row's ``words``.
 
-    All 64 counts are kept as planes of bits: plane k holds bit k of each count.
-    They start so high that the last plane is set just when a count passes half.
+    Its features are the pairs of neighbouring words, sampled from the whole line:
+    the 7 with the smallest hashes, so that lines alike mostly have the same ones (a
+    line with fewer repeats them in turn). Each bit is that of most features. Four
+    sums of 4-bit counters hold the counts of all 64 bits; a count of 4 or more sets
+    its counter's third bit.
     """
-    start = F.lit(2 ** (planes - 1) - 1) - F.floor(F.size(hashes) / 2)
-    first = F.struct(*[(-(F.shiftright(start, k).bitwiseAND(F.lit(1)))).cast("long").alias(f"p{k}") for k in range(planes)])
-
-    def add(counts: Column, bits: Column) -> Column:
-        carries = [bits]
-        for k in range(planes - 1):
-            carries.append(carries[-1].bitwiseAND(counts[f"p{k}"]))
-        return F.struct(*[counts[f"p{k}"].bitwiseXOR(carry).alias(f"p{k}") for k, carry in enumerate(carries)])
-
-    return F.aggregate(hashes, first, add, lambda counts: counts[f"p{planes - 1}"])
-
-
-def simhash(words: Column) -> Column:
-    """The 64-bit SimHash of an array of words."""
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
-    few, some = F.size(words) < 64, F.size(words) < 4096
-    return F.when(few, _majority(hashes, 7)).when(some, _majority(hashes, 13)).otherwise(_majority(hashes, 31))
+    pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
+    sampled = lines.withColumn("features", F.slice(F.sort_array(F.array_distinct(pairs)), 1, _FEATURES))
+    features = [F.get("features", F.lit(k) % F.size("features")) for k in range(_FEATURES)]
+    every_fourth = F.lit(0x1111111111111111)
+    bits = F.lit(0).cast("long")
+    for offset in range(4):
+        count = sum((F.shiftrightunsigned(f, offset).bitwiseAND(every_fourth) for f in features), F.lit(0).cast("long"))
+        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(count, 2).bitwiseAND(every_fourth), offset))
+    return sampled.withColumn("simhash", bits).drop("features")
 
 
 def _buckets(simhash_column: str) -> Column:
@@ -63,11 +59,10 @@ def _buckets(simhash_column: str) -> Column:
 
 def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     """Each line of at least ``min_words`` words: its document, place, normalised text, hash and SimHash."""
-    worded = F.transform(F.split(F.lower("text"), "\n"), lambda line: F.array_remove(F.split(line, _BETWEEN_WORDS), ""))
-    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(worded).alias("place", "words"))
-    return lines.where(F.size("words") >= min_words).select(
-        "doc_id", "text_hash", "place", F.array_join("words", " ").alias("line"), F.xxhash64("words").alias("line_hash"), simhash(F.col("words")).alias("simhash")
-    )
+    normalised = F.split(F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " "), "\n")
+    lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(normalised).alias("place", "line"))
+    lines = lines.withColumn("line", F.trim("line")).withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
+    return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash")
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -87,8 +82,8 @@ def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
     bucketed = distinct.select("line_hash", F.explode(_buckets("simhash")).alias("bucket"))
     met = bucketed.withColumn("pivot", F.min("line_hash").over(Window.partitionBy("bucket"))).where("line_hash != pivot")
     met = stored(met, "line-buckets")
-    members = met.select("line_hash").union(met.select(F.col("pivot").alias("line_hash"))).distinct()
-    texts = stored(lines.join(members, "line_hash", "left_semi").select("line_hash", "line", "simhash").distinct(), "near-line-texts")
+    members = stored(met.select(F.explode(F.array("line_hash", "pivot")).alias("line_hash")).distinct(), "met-lines")
+    texts = stored(keep_ids(lines.select("line_hash", "line", "simhash"), "line_hash", members).distinct(), "near-line-texts")
 
     to_pivot = stored(_alike(met.select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct(), texts, similarity), "line-links")
     unlike = met.join(to_pivot, (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"]), "left_anti")

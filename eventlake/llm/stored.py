@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventlake.session import run_dir
 
@@ -14,5 +15,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     executor, and expensive steps run once however often their rows are used.
     """
     path = run_dir(frame.sparkSession, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def keep_ids(frame: DataFrame, column: str, ids: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """The rows of ``frame`` whose number in ``column`` stands in the stored, distinct ``ids``.
+
+    Up to ``broadcast_rows`` ids go to every task, which spares ``frame`` a shuffle;
+    beyond that the same join shuffles both.
+    """
+    small = ids.count() <= broadcast_rows
+    return frame.join(F.broadcast(ids) if small else ids, column, "left_semi")
