@@ -87,6 +87,9 @@ def _text_sets(documents: DataFrame, runs: int, words: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of set ids whose exact Jaccard similarity is high enough."""
+    pairs = stored(pairs.distinct(), "set-pairs")
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "paired-sets")
+    sets = keep_ids(sets, "set_id", members)
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b"))
 
@@ -100,36 +103,44 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         return pd.Series(map(test, left, right), dtype=bool)
 
     sizes = F.least(F.length("set_a"), F.length("set_b")) >= similarity * F.greatest(F.length("set_a"), F.length("set_b")) - 1e-6
-    return pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b")
+    return stored(pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b"), "set-links")
 
 
 def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = 8) -> DataFrame:
     """Links (a, b) that join all similar sets into their classes, directly or through others.
 
-    ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. A
-    bucket with more than ``small`` members unlike its first one is split again,
+    ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. In
+    each bucket every set is compared with one of them, the pivot. Sets that the links
+    so far don't join with the pivot are outside: up to ``small`` of them meet all
+    others that they are not joined with. A bucket with more is split again,
     ``max_depth`` times at most; what is left then is compared as it is.
     """
     rows = texts.select("set_id", F.explode("buckets").alias("bucket")).distinct()
     links = sets = None
     for depth in range(1, max_depth + 1):
         rows = stored(rows, "buckets")
-        shared = rows.groupBy("bucket").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+        # Pivots differ between buckets, so a class that runs through many of them has a few.
+        pivot = F.min_by("set_id", F.xxhash64("set_id", F.pmod("bucket", F.lit(3))))
+        shared = rows.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
         met = stored(rows.join(shared, "bucket"), "shared-buckets")
         if sets is None:  # only sets that met another one take part from here on
             sets = member_sets(texts, met.select("set_id").distinct())
-        others = met.where("set_id != pivot")
-        to_pivot = others.select(F.col("pivot").alias("a"), F.col("set_id").alias("b")).distinct()
-        to_pivot = stored(_similar(to_pivot, sets, similarity), "set-links")
-        links = to_pivot if links is None else links.unionByName(to_pivot)
-
-        linked = (others["pivot"] == to_pivot["a"]) & (others["set_id"] == to_pivot["b"])
-        unlike = stored(others.join(to_pivot, linked, "left_anti"), "unlike-sets")
-        crowded = unlike.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > small) if depth < max_depth else unlike.where("false")
-        few = unlike.join(crowded, "bucket", "left_anti").select("bucket", "set_id")
-        rest = few.join(others.select("bucket", F.col("set_id").alias("other")), "bucket").where("set_id != other")
-        rest = rest.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        links = links.unionByName(stored(_similar(rest, sets, similarity), "set-links"))
+        pairs = met.where("set_id != pivot").select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b"))
+        found = _similar(pairs, sets, similarity)
+        links = found if links is None else links.unionByName(found)
+
+        parts = connected_groups(links, "a", "b")
+        placed = met.join(parts, F.col("set_id") == F.col("node"), "left").withColumn("part", F.coalesce("root", "set_id"))
+        placed = stored(placed.select("bucket", "set_id", "pivot", "part"), "bucket-parts")
+        main = placed.where("set_id = pivot").select("bucket", F.col("part").alias("main"))
+        outside = stored(placed.join(main, "bucket").where("part != main").select("bucket", "set_id", "part"), "outside")
+        crowded = outside.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > small).select("bucket")
+        if depth == max_depth:
+            crowded = crowded.where("false")
+        others = placed.select("bucket", F.col("set_id").alias("other"), F.col("part").alias("other_part"))
+        rest = outside.join(crowded, "bucket", "left_anti").join(others, "bucket").where("part != other_part")
+        rest = rest.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
+        links = links.unionByName(_similar(rest, sets, similarity))
 
         again = stored(met.join(crowded, "bucket", "left_semi").select("set_id", "bucket"), "crowded-buckets")
         if again.isEmpty():

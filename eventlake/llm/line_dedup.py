@@ -26,7 +26,7 @@ from eventlake.llm.stored import keep_ids, stored
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\n]+"
 _FEATURES = 7
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
-_MAX_BITS = 16  # pairs that differ in more bits are taken as unlike without comparing them
+_MAX_BITS = 12  # lines that differ in more bits are not compared
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def with_simhash(lines: DataFrame) -> DataFrame:
     its counter's third bit.
     """
     pairs = F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1)))
-    sampled = lines.withColumn("features", F.slice(F.sort_array(F.array_distinct(pairs)), 1, _FEATURES))
+    sampled = lines.withColumn("features", F.slice(F.sort_array(pairs), 1, _FEATURES))
     features = [F.get("features", F.lit(k) % F.size("features")) for k in range(_FEATURES)]
     every_fourth = F.lit(0x1111111111111111)
     bits = F.lit(0).cast("long")
@@ -65,15 +65,17 @@ def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash")
 
 
-def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of line hashes whose texts have at least this edit similarity."""
-    one = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a"), F.col("simhash").alias("bits_a"))
-    other = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b"), F.col("simhash").alias("bits_b"))
+    pairs = stored(pairs.distinct(), "line-pairs")
+    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "paired-lines")
+    texts = stored(keep_ids(lines.select("line_hash", "line"), "line_hash", members).distinct(), "paired-texts")
+    one = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a"))
+    other = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b"))
     longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    allowed = F.floor((1 - similarity) * longest + 1e-9).cast("int")
-    near = (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= _MAX_BITS) & (F.abs(F.length("line_a") - F.length("line_b")) <= allowed)
-    met = pairs.join(one, "a").join(other, "b").withColumn("allowed", allowed).where(near)
-    return met.where(F.expr("levenshtein(line_a, line_b, allowed) >= 0")).select("a", "b")
+    met = pairs.join(one, "a").join(other, "b").withColumn("allowed", F.floor((1 - similarity) * longest + 1e-9).cast("int"))
+    met = met.where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed"))
+    return stored(met.where(F.expr("levenshtein(line_a, line_b, allowed) >= 0")).select("a", "b"), "line-links")
 
 
 def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
@@ -81,16 +83,18 @@ def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
     distinct = lines.select("line_hash", "simhash").distinct()
     bucketed = distinct.select("line_hash", F.explode(_buckets("simhash")).alias("bucket"))
     met = bucketed.withColumn("pivot", F.min("line_hash").over(Window.partitionBy("bucket"))).where("line_hash != pivot")
-    met = stored(met, "line-buckets")
-    members = stored(met.select(F.explode(F.array("line_hash", "pivot")).alias("line_hash")).distinct(), "met-lines")
-    texts = stored(keep_ids(lines.select("line_hash", "line", "simhash"), "line_hash", members).distinct(), "near-line-texts")
+    pivots = distinct.select(F.col("line_hash").alias("pivot"), F.col("simhash").alias("pivot_bits"))
+    met = stored(met.join(distinct, "line_hash").join(pivots, "pivot"), "line-buckets")
 
-    to_pivot = stored(_alike(met.select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")).distinct(), texts, similarity), "line-links")
+    def near(a: str, b: str) -> Column:
+        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= _MAX_BITS
+
+    to_pivot = _alike(met.where(near("simhash", "pivot_bits")).select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
     unlike = met.join(to_pivot, (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"]), "left_anti")
-    others = met.select("bucket", F.col("line_hash").alias("other"))
-    rest = unlike.join(others, "bucket").where("line_hash != other")
-    rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b")).distinct()
-    return to_pivot.unionByName(_alike(rest, texts, similarity))
+    others = met.select("bucket", F.col("line_hash").alias("other"), F.col("simhash").alias("other_bits"))
+    rest = unlike.join(others, "bucket").where("line_hash != other").where(near("simhash", "other_bits"))
+    rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
+    return to_pivot.unionByName(_alike(rest, lines, similarity))
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
