@@ -72,7 +72,6 @@ def run(argv: list[str] | None = None) -> int:
     ingest.add_argument("--available-now", action="store_true", help="stop once caught up")
     ingest.add_argument("--trigger-interval", default=None, help="micro-batch interval such as '1 minute'")
     ingest.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new silver checkpoint")
-    ingest.add_argument("--strict-decode", action="store_true", help="apply JSON value types exactly")
     ingest.add_argument(
         "--option", action="append", metavar="KEY=VALUE",
         help="source option, such as maxOffsetsPerTrigger=1000000 or maxFilesPerTrigger=100",
@@ -131,7 +130,7 @@ def _dispatch(spark, args) -> int:
         if args.trigger_interval and not args.available_now:
             trigger = {"processingTime": args.trigger_interval}
         job = start_ingestion(
-            _records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions, strict=args.strict_decode
+            _records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions
         )
         if args.available_now:
             job.wait_until_caught_up()

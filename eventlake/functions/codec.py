@@ -7,25 +7,14 @@ nulls, names match exactly and unknown fields are ignored. A value that cannot
 take its field's type is null on its own. ``event_time`` takes ISO-8601 text
 with an offset or ``Z`` (any fraction) and JSON numbers of epoch seconds.
 
-Two modes:
-
-* the default is Spark's ``from_json`` against the event schema, one parse per
-  record. It is lenient where Spark is: a number or object sent for a text
-  field is kept as its JSON text, the strings ``"NaN"`` and ``"Infinity"`` are
-  read as prices, time text without an offset is read in the session zone, and
-  text after a complete object is ignored;
-* ``strict=True`` applies the JSON types exactly: text fields take JSON strings
-  only, ``price`` JSON numbers only (``NaN`` and infinities included),
-  ``event_time`` needs an offset and may be a fractional number of seconds, and
-  text after the object voids the record. Values that could be such a case are
-  found by cheap tests and settled by a strict parse of that record alone into
-  a variant, which keeps each value's JSON type. It costs a regex per short
-  text field and per time, about twice the default on one core. A record that
-  also holds a bare ``NaN`` or infinity is not strict JSON; there a doubtful
-  price and a numeric time are taken as numbers and a text field as text,
-  unless it is the rendering of a bare ``NaN`` or infinity. Known limits: two
-  objects written back to back decode as the first; a number of more than 35
-  characters sent for a text field is kept as its text.
+JSON types are taken exactly: text fields take JSON strings only, ``price`` JSON
+numbers only (``NaN`` and infinities included), ``event_time`` needs an offset and
+may be a fractional number of seconds, and anything after the object voids the
+record. Values that could have the wrong type are found by cheap tests and settled
+by a strict parse of that record alone into a variant, which keeps each value's
+JSON type. A record that also holds a bare ``NaN`` or infinity is not strict JSON;
+there a doubtful price and a numeric time are taken as numbers and a text field as
+text, unless it is the rendering of a bare ``NaN`` or infinity.
 """
 
 from __future__ import annotations
@@ -34,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT, EVENT_FIELDS
+from eventlake.schemas import EVENT_FIELDS
 
 TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
 
@@ -47,7 +36,10 @@ _RAW = T.StructType(
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
 # Epoch seconds Spark timestamps can hold: years 1 to 9999.
 _MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
-_JSON_WHITESPACE = " \t\r\n"
+
+# Each payload is parsed as the first element of an array that ends with this one. If it
+# is missing or not the second element, the payload was not a single object.
+_LAST_EVENT_ID = "eventlake:end-of-payload"
 
 # Encoding keeps microseconds and an explicit offset, and writes every key,
 # null fields included, so that decoding gives back the same row.
@@ -67,15 +59,13 @@ def payload_text(value: Column | str = "value") -> Column:
 # array; a bare NaN or infinity comes out in quotes.
 _NUMBER_TEXT = r"^[+-]?[0-9][0-9.eE+-]*$"
 _NON_FINITE_TEXT = ("NaN", "Infinity", "-Infinity", "+Infinity")
-# Numbers are tested by regex only when short and starting with a digit or sign,
-# so identifiers such as UUIDs (36 characters) and words skip the regex.
-_NUMBER_MAX_LENGTH = 35
+# Only text that starts with a digit or sign is tested by regex.
 _NUMBER_START = (ord("+"), ord("-"), *range(ord("0"), ord("9") + 1))
 
 
 def _may_not_be_string(text: Column) -> Column:
     """True for text that Spark may have rendered from a non-string JSON value."""
-    number_like = F.ascii(text).isin(*_NUMBER_START) & (F.length(text) <= _NUMBER_MAX_LENGTH)
+    number_like = F.ascii(text).isin(*_NUMBER_START)
     return F.coalesce(
         text.startswith("{")
         | text.startswith("[")
@@ -91,16 +81,16 @@ def _json_kind(strict: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(strict, f"$.{name}", "variant"))
 
 
-def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight event fields decoded from the JSON text column ``text``.
 
     ``keep`` names columns of ``frame`` to carry in front of the event fields.
     Works on batch and streaming input alike.
     """
-    if not strict:
-        data = F.from_json(F.col(text), EVENT).alias("_data")
-        return frame.select(*keep, data).select(*keep, "_data.*")
-    first = frame.select(*keep, F.col(text).alias("_text"), F.from_json(F.col(text), _RAW).alias("_raw"))
+    closed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"event_id":"{_LAST_EVENT_ID}"}}]'))
+    parsed = frame.select(*keep, F.col(text).alias("_text"), F.from_json(closed, T.ArrayType(_RAW)).alias("_parsed"))
+    single = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["event_id"] == _LAST_EVENT_ID)
+    first = parsed.select(*keep, "_text", F.when(single, F.get("_parsed", F.lit(0))).alias("_raw"))
     raw = {name: F.col(f"_raw.{name}") for name in EVENT_FIELDS}
     price, time_text = raw["price"], raw["event_time"]
     # A record is flagged when a value may carry the wrong JSON type; only flagged
@@ -110,8 +100,6 @@ def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = (), strict:
     )
     for name in TEXT_FIELDS:
         flagged = flagged | _may_not_be_string(raw[name])
-    # Text after a complete object: the first parse read the object and ignored the rest.
-    trailing = F.coalesce(~F.rtrim(F.col("_text"), F.lit(_JSON_WHITESPACE)).endswith("}"), F.lit(True))
     # A strict parse keeps each value's JSON type. It runs once, only for a flagged
     # record, and is null for a record with a bare NaN or infinity (not strict JSON).
     second = first.select(
@@ -119,10 +107,8 @@ def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = (), strict:
         "_raw",
         flagged.alias("_flagged"),
         F.when(flagged, F.try_parse_json(F.col("_text"))).alias("_strict"),
-        trailing.alias("_trailing"),
     )
     strict, settled = F.col("_strict"), ~F.col("_flagged") | F.col("_strict").isNull()
-    whole = ~F.col("_trailing")
 
     columns = []
     for name in EVENT_FIELDS:
@@ -132,26 +118,26 @@ def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = (), strict:
             value = F.when(time_text.rlike(ISO_INSTANT), time_text.try_cast(T.TimestampType())).when(
                 numeric & (strict.isNull() | (_json_kind(strict, name) != "STRING")), F.timestamp_seconds(seconds)
             )
-            columns.append(F.when(whole, value).alias(name))
+            columns.append(value.alias(name))
         elif name == "price":
-            columns.append(F.when(whole & (settled | (_json_kind(strict, name) != "STRING")), price).alias(name))
+            columns.append(F.when((settled | (_json_kind(strict, name) != "STRING")), price).alias(name))
         else:
             # Without a strict parse, only the quoted rendering of a bare NaN or infinity is known.
             rendered = F.coalesce(strict.isNull() & raw[name].isin(*[f'"{t}"' for t in _NON_FINITE_TEXT]), F.lit(False))
             keep_text = (settled & ~rendered) | (_json_kind(strict, name) == "STRING")
-            columns.append(F.when(whole & keep_text, raw[name]).alias(name))
+            columns.append(F.when(keep_text, raw[name]).alias(name))
     return second.select(*keep, *columns)
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed event row per topic record, decoded from its ``value`` bytes."""
     with_text = records.select(*keep, payload_text(records["value"]).alias("_payload"))
-    return decode_text(with_text, "_payload", keep, strict)
+    return decode_text(with_text, "_payload", keep)
 
 
-def decode_lines(lines: DataFrame, column: str = "value", strict: bool = False) -> DataFrame:
+def decode_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """One typed event row per line of text, as read from JSON-lines files."""
-    return decode_text(lines, column, strict=strict)
+    return decode_text(lines, column)
 
 
 def encode_payload(events: DataFrame) -> Column:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.operators import quality
 from eventlake.operators.rollups import category_totals
-from eventlake.plans.silver import silver_report
+from eventlake.plans.silver import validate_silver
 from eventlake.schemas import GOLD, SILVER
-from eventlake.sources.tables import overwrite_table, read_table
+from eventlake.sources.tables import overwrite_table, read_part_files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,24 @@ def gold_gate(spark: SparkSession, gold_path: str, raise_on_failure: bool = True
     return rows
 
 
+def committed_silver(spark: SparkSession, silver_path: str) -> DataFrame:
+    """The committed rows of silver; an error when there are none but part files hold some.
+
+    That is a sink folder that was moved: its commit log names files at the old
+    place, and gold built from it would be empty.
+    """
+    silver = read_table(spark, silver_path, SILVER)
+    if silver.isEmpty() and not read_part_files(spark, silver_path, SILVER).isEmpty():
+        raise RuntimeError(f"{silver_path} holds part files but no committed rows can be read; was the folder moved?")
+    return silver
+
+
 def write_gold(spark: SparkSession, silver_path: str, gold_path: str) -> int:
     """Overwrite gold with the category totals of every committed silver row.
 
     Returns the number of gold rows written, counted on the written table.
     """
-    overwrite_table(category_totals(read_table(spark, silver_path, SILVER)), gold_path)
+    overwrite_table(category_totals(committed_silver(spark, silver_path)), gold_path)
     written = read_table(spark, gold_path, GOLD).count()
     log.info("gold refresh complete, rows written: %d", written)
     return written
@@ -89,10 +101,10 @@ def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, raise_on
 
 
 def refresh_gold_if_valid(spark: SparkSession, silver_path: str, gold_path: str) -> int:
-    """Validate all of silver, then replace gold only if every rule passed.
+    """Validate the committed rows of silver, then replace gold only if every rule passed.
 
     Raises ``QualityCheckError`` naming the failed rules, with gold unchanged.
     Returns the rows written otherwise.
     """
-    quality.enforce(silver_report(spark, silver_path), what="silver")
+    quality.enforce(validate_silver(committed_silver(spark, silver_path)), what="silver")
     return write_gold(spark, silver_path, gold_path)

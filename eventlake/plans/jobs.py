@@ -185,8 +185,8 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each topic record decoded with the JSON types applied exactly (see the codec's strict mode)."""
-    return decode_records(read_messages(spark, tables_dir), keep=("partition", "offset"), strict=True)
+    """The same as ``json_decode``, which applies the JSON types exactly; kept for its callers."""
+    return json_decode(spark, tables_dir)
 
 
 def decode_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:

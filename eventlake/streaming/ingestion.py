@@ -26,12 +26,9 @@ from eventlake.streaming.sinks import append_stream
 log = logging.getLogger(__name__)
 
 
-def decoded_events(records: DataFrame, strict: bool = False) -> DataFrame:
-    """The event stream: one typed row per topic record, in the bronze schema.
-
-    ``strict`` applies the JSON types exactly (see the codec).
-    """
-    return decode_records(records, strict=strict)
+def decoded_events(records: DataFrame) -> DataFrame:
+    """The event stream: one typed row per topic record, in the bronze schema."""
+    return decode_records(records)
 
 
 def silver_rollup(
@@ -72,12 +69,6 @@ def start_bronze(
     return append_stream(events, layout.bronze, layout.bronze_checkpoint, trigger, query_name)
 
 
-# Silver's state holds one row per open (window, category), and its shuffle carries
-# partial aggregates only, so a few partitions are enough at any data volume. More
-# would write more, smaller files per micro-batch and commit more state stores.
-STATE_PARTITIONS_CAP = 16
-
-
 def start_silver(
     events: DataFrame,
     layout: Layout,
@@ -90,16 +81,13 @@ def start_silver(
     """Append each closed (window, category) group to silver, once.
 
     ``state_partitions`` sets how many state-store partitions a new checkpoint
-    gets; by default ``spark.sql.shuffle.partitions``, capped at
-    ``STATE_PARTITIONS_CAP``. It is fixed once the checkpoint exists; later
+    gets; by default ``spark.sql.shuffle.partitions``. It is fixed once the checkpoint exists; later
     starts reuse the stored number.
     """
     rollup = silver_rollup(events, window, watermark)
     conf = events.sparkSession.conf
     previous = conf.get("spark.sql.shuffle.partitions")
-    if state_partitions is None:
-        state_partitions = min(int(previous), STATE_PARTITIONS_CAP)
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
     try:
         return append_stream(rollup, layout.silver, layout.silver_checkpoint, trigger, query_name)
     finally:
@@ -160,10 +148,9 @@ def start_ingestion(
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
-    strict: bool = False,
 ) -> Ingestion:
     """Decode the record stream once and start the bronze and silver queries on it."""
-    events = decoded_events(records, strict)
+    events = decoded_events(records)
     bronze = start_bronze(events, layout, trigger)
     silver = start_silver(events, layout, trigger, window, watermark, state_partitions=state_partitions)
     return Ingestion(bronze, silver)

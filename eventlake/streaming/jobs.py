@@ -20,6 +20,7 @@ from eventlake.layout import Layout
 from eventlake.operators.reconcile import bronze_silver_accounting
 from eventlake.schemas import EVENT, SILVER
 from eventlake.session import run_dir
+from eventlake.sources.fs import is_dir
 from eventlake.sources.tables import read_table
 from eventlake.sources.topic import read_event_lines, read_topic_archive
 from eventlake.streaming.sinks import append_stream
@@ -32,12 +33,18 @@ from eventlake.streaming.ingestion import (
     start_silver,
 )
 
-ARCHIVE_PATTERN = "click_messages*.parquet"
+ARCHIVE = "click_messages"
 
 
-def archive_stream(spark: SparkSession, folder: str, pattern: str | None = ARCHIVE_PATTERN) -> DataFrame:
-    """The topic archive in ``folder`` as a stream of records."""
-    return read_topic_archive(spark, folder, pattern)
+def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The topic archive in ``folder`` as a stream of records.
+
+    The archive is a folder of part files, or one or more files beside other tables.
+    """
+    table = f"{folder}/{ARCHIVE}.parquet"
+    if is_dir(spark, table):
+        return read_topic_archive(spark, table)
+    return read_topic_archive(spark, folder, f"{ARCHIVE}*.parquet")
 
 
 def _finish(query: StreamingQuery) -> None:

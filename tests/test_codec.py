@@ -72,6 +72,12 @@ EDGE_PAYLOADS = [
     b'{"event_id":"a","event_time":"2026-01-01T10:00:00+05"}',
     b'{"event_id":"a","event_time":"2026-01-01T10:00:00.1234567Z"}',
     b'{"event_id":"a"} trailing',
+    b'{"event_id":"a"} junk}',
+    b'{"event_id":"a"}{"event_id":"b"}',
+    b'{"event_id":"a"},{"event_id":"b"}',
+    b'{"event_id":"a"}] x',
+    b'{"event_id":"a"}] x}',
+    b'{"event_id":"a","category":1234567890123456789012345678901234567890}',
     b'{"event_id":"a"}\n  ',
     b'  {"event_id":"a"}',
     b'{"event_id":"a","event_id":"b"}',
@@ -81,14 +87,13 @@ EDGE_PAYLOADS = [
 ]
 
 
-def decoded_rows(spark, payloads, strict=False):
+def decoded_rows(spark, payloads):
     records = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "offset bigint, value binary")
-    return sorted(decode_records(records, keep=("offset",), strict=strict).collect(), key=lambda r: r["offset"])
+    return sorted(decode_records(records, keep=("offset",)).collect(), key=lambda r: r["offset"])
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_decoding_keeps_every_record_and_nulls_only_bad_fields(spark, strict):
-    rows = decoded_rows(spark, [p for p, _ in PAYLOADS], strict)
+def test_decoding_keeps_every_record_and_nulls_only_bad_fields(spark):
+    rows = decoded_rows(spark, [p for p, _ in PAYLOADS])
     assert len(rows) == len(PAYLOADS)
     for row, (payload, expected) in zip(rows, PAYLOADS):
         got = (row["event_id"], row["event_time"], row["category"], row["price"])
@@ -99,15 +104,14 @@ def test_decoding_keeps_every_record_and_nulls_only_bad_fields(spark, strict):
             assert got == expected, payload
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_decoding_matches_plain_python_rules_on_built_payloads(spark, strict):
-    rows = decoded_rows(spark, [p for p, _ in PAYLOADS], strict)
+def test_decoding_matches_plain_python_rules_on_built_payloads(spark):
+    rows = decoded_rows(spark, [p for p, _ in PAYLOADS])
     expected = [tuple(decode(p)[f] for f in FIELDS) for p, _ in PAYLOADS]
     assert_same_rows([tuple(r)[1:] for r in rows], expected)
 
 
-def test_strict_mode_nulls_values_of_the_wrong_json_type_alone(spark):
-    rows = decoded_rows(spark, EDGE_PAYLOADS, strict=True)
+def test_decoding_nulls_values_of_the_wrong_json_type_alone(spark):
+    rows = decoded_rows(spark, EDGE_PAYLOADS)
     expected = [tuple(decode(p)[f] for f in FIELDS) for p in EDGE_PAYLOADS]
     for row, want, payload in zip(rows, expected, EDGE_PAYLOADS):
         assert norm(tuple(row)[1:], exact=True) == norm(want, exact=True), payload
@@ -134,15 +138,6 @@ def test_json_decode_matches_plain_python_rules_on_topic_archive(spark, folder):
     actual = jobs.json_decode(spark, tables).collect()
     assert len(actual) == len(messages)
     assert_same_rows(actual, expected)
-    strict = decode_records(jobs.read_messages(spark, tables), keep=("partition", "offset"), strict=True)
-    assert_same_rows(strict.collect(), expected)
-
-
-def test_default_mode_is_lenient_where_from_json_is(spark):
-    rows = decoded_rows(spark, [b'{"event_id":7,"price":"NaN","event_time":"2026-01-01T10:00:00"}', b'{"event_id":"a"} x'])
-    assert rows[0]["event_id"] == "7" and rows[0]["price"] != rows[0]["price"]
-    assert rows[0]["event_time"] == datetime(2026, 1, 1, 10)
-    assert rows[1]["event_id"] == "a"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

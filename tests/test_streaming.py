@@ -265,8 +265,8 @@ def test_topic_to_gated_gold_end_to_end_and_repeatable(spark, scratch):
     assert dict(results[0]) == held
 
 
-def test_state_partitions_default_to_shuffle_partitions_capped(spark, scratch):
-    from eventlake.streaming.ingestion import STATE_PARTITIONS_CAP, decoded_events, start_silver
+def test_state_partitions_default_to_shuffle_partitions(spark, scratch):
+    from eventlake.streaming.ingestion import decoded_events, start_silver
 
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
@@ -275,7 +275,7 @@ def test_state_partitions_default_to_shuffle_partitions_capped(spark, scratch):
         query.awaitTermination()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == STATE_PARTITIONS_CAP
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 64
 
 
 def test_watermark_is_the_same_however_the_topic_is_split(spark, scratch):
@@ -304,3 +304,12 @@ def test_fanout_job_ends_when_either_query_stops(spark, scratch):
     job.run_until_either_stops(poll_seconds=1)
     assert not job.silver.isActive
     assert read_table(spark, Layout(scratch).bronze, EVENT).count() == 1060
+
+
+def test_topic_archive_in_a_folder_of_part_files_streams_every_record(spark, scratch):
+    tables = data_dir("sf0.001")
+    spark.read.parquet(f"{tables}/click_messages.parquet").repartition(3).write.parquet(f"{scratch}/click_messages.parquet")
+    expected = stream_jobs.ingest_bronze(spark, tables).collect()
+    assert expected
+    assert_same_rows(stream_jobs.ingest_bronze(spark, scratch).collect(), expected)
+    assert_same_rows(stream_jobs.ingest_silver(spark, scratch).collect(), stream_jobs.ingest_silver(spark, tables).collect())

@@ -85,3 +85,15 @@ def test_write_gold_counts_rows(spark, scratch):
     silver = f"{scratch}/silver"
     spark.createDataFrame(silver_rows(["a", "b", "c"]), SILVER).write.parquet(silver)
     assert write_gold(spark, silver, f"{scratch}/gold") == 3
+
+
+def test_gold_stays_when_the_silver_sink_was_moved(spark, scratch):
+    rows, sink, moved, gold = f"{scratch}/rows", f"{scratch}/sink", f"{scratch}/moved", f"{scratch}/gold"
+    spark.createDataFrame(silver_rows(["books"]), SILVER).write.parquet(rows)
+    append_stream(spark.readStream.schema(SILVER).parquet(rows), sink, f"{scratch}/checkpoint", "available_now").awaitTermination()
+    assert refresh_gold_if_valid(spark, sink, gold) == 1
+    fs.rename(spark, sink, moved)
+    for refresh in (refresh_gold_if_valid, refresh_gold):
+        with pytest.raises(RuntimeError, match="moved"):
+            refresh(spark, moved, gold)
+    assert [r["category"] for r in read_table(spark, gold, GOLD).collect()] == ["books"]
