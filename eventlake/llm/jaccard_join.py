@@ -106,14 +106,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b"), "set-links")
 
 
-def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = 8) -> DataFrame:
+def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = 4) -> DataFrame:
     """Links (a, b) that join all similar sets into their classes, directly or through others.
 
     ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. In
     each bucket every set is compared with one of them, the pivot. Sets that the links
     so far don't join with the pivot are outside: up to ``small`` of them meet all
-    others that they are not joined with. A bucket with more is split again,
-    ``max_depth`` times at most; what is left then is compared as it is.
+    others that they are not joined with. A bucket with more is split twice more and
+    looked at again, ``max_depth`` times at most; what is left then is compared as it is.
     """
     rows = texts.select("set_id", F.explode("buckets").alias("bucket")).distinct()
     links = sets = None
@@ -148,7 +148,8 @@ def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth
 
         @F.pandas_udf("array<long>")
         def onwards(buckets: pd.Series, shingles: pd.Series) -> pd.Series:
-            return pd.Series([child_paths(b, np.frombuffer(s, np.uint32).astype(np.uint64)) for b, s in zip(buckets, shingles)])
+            tokens = (np.frombuffer(s, np.uint32).astype(np.uint64) for s in shingles)
+            return pd.Series([[end for way in child_paths(b, t) for end in child_paths(way, t)] for b, t in zip(buckets, tokens)])
 
         moved = again.join(sets, "set_id")
         rows = moved.select("set_id", F.explode(onwards("bucket", "shingles")).alias("bucket")).distinct()
