@@ -8,7 +8,7 @@ compressed; the layout is
 
     8 bytes   magic, with the version
     4 x u64   ids, documents, bits of an id, length of the compressed part
-    zlib of:  documents x i64 ids of the documents (the least i64: none)
+    zstd of:  documents x i64 ids of the documents (the least i64: none)
               documents x u64 end of each document in the shard
               planes, ids / 8 bytes each, rounded up, highest bit first
 
@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import struct
 import uuid
-import zlib
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +38,10 @@ _MAGIC = b"WAVETOK1"
 _NO_ID = -(2**63)  # stands for a null document id
 
 
+def _narrowest(bits: int) -> type:
+    return np.uint16 if bits <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """A sequence of ids as planes of bits, with counting and lookup."""
 
@@ -46,9 +50,9 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
-        planes = []
+        planes, ids = [], ids.astype(_narrowest(bits))
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
+            ones = (ids & (1 << bit)) != 0
             planes.append(np.packbits(ones, bitorder="little"))
             ids = np.concatenate([ids[~ones], ids[ones]])
         return cls(planes, len(ids))
@@ -75,7 +79,7 @@ class WaveletMatrix:
 
     def all_ids(self) -> np.ndarray:
         """The whole sequence, by undoing the planes from the last to the first."""
-        ids = np.zeros(self.length, np.int64)
+        ids = np.zeros(self.length, _narrowest(len(self.planes)))
         for depth, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.length, bitorder="little").astype(bool)
             zeros = self.length - int(np.count_nonzero(ones))
@@ -119,7 +123,7 @@ def pack_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, bits:
     """The bytes of a shard file."""
     matrix = WaveletMatrix.build(ids, bits)
     parts = [doc_ids.astype("<i8").tobytes(), np.cumsum(lengths).astype("<u8").tobytes(), *(p.tobytes() for p in matrix.planes)]
-    body = zlib.compress(b"".join(parts), 1)
+    body = zstandard.compress(b"".join(parts), 1)
     return _MAGIC + struct.pack("<4Q", len(ids), len(doc_ids), bits, len(body)) + body
 
 
@@ -128,7 +132,7 @@ def unpack_shard(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     if data[:8] != _MAGIC:
         raise ValueError("this is no token shard")
     length, documents, bits, size = struct.unpack("<4Q", data[8:40])
-    body = zlib.decompress(data[40 : 40 + size])
+    body = zstandard.decompress(data[40 : 40 + size])
     width = (length + 7) // 8
     planes = [np.frombuffer(body, np.uint8, width, 16 * documents + k * width) for k in range(bits)]
     return np.frombuffer(body, "<i8", documents), np.frombuffer(body, "<u8", documents, 8 * documents), WaveletMatrix(planes, length)
