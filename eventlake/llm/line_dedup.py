@@ -74,17 +74,33 @@ def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash", "second_simhash")
 
 
+def _one_letter_each(words: Column) -> Column:
+    """A text with one letter for each word, by its hash, so that an edit distance of these texts counts words."""
+    letters = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(0x4000)) + F.lit(0x4000)))
+    return F.decode(F.unhex(F.array_join(letters, "")), "UTF-16BE")
+
+
 def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of line hashes whose texts have at least this edit similarity."""
+    """The pairs (a, b) of line hashes whose texts have at least this edit similarity, in words or in letters.
+
+    The cost of an edit distance grows with the square of the length, so words are
+    compared first, and letters only where too many words differ.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
     members = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "paired-lines")
-    texts = stored(keep_ids(lines.select("line_hash", "line"), "line_hash", members).distinct(), "paired-texts")
-    one = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a"))
-    other = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b"))
-    longest = F.greatest(F.length("line_a"), F.length("line_b"))
-    met = pairs.join(one, "a").join(other, "b").withColumn("allowed", F.floor((1 - similarity) * longest + 1e-9).cast("int"))
-    met = met.where(F.abs(F.length("line_a") - F.length("line_b")) <= F.col("allowed"))
-    return stored(met.where(F.expr("levenshtein(line_a, line_b, allowed) >= 0")).select("a", "b"), "line-links")
+    texts = keep_ids(lines.select("line_hash", "line"), "line_hash", members).dropDuplicates(["line_hash"])
+    texts = stored(texts.withColumn("words", _one_letter_each(F.split("line", " "))), "paired-texts")
+    one = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a"), F.col("words").alias("words_a"))
+    other = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b"), F.col("words").alias("words_b"))
+
+    def near(kind: str) -> Column:
+        one, other = F.length(f"{kind}_a"), F.length(f"{kind}_b")
+        allowed = F.floor((1 - similarity) * F.greatest(one, other) + 1e-9).cast("int")
+        within = F.call_function("levenshtein", F.col(f"{kind}_a"), F.col(f"{kind}_b"), allowed) >= 0
+        return (F.abs(one - other) <= allowed) & within
+
+    met = pairs.join(one, "a").join(other, "b")
+    return stored(met.where(near("words") | near("line")).select("a", "b"), "line-links")
 
 
 def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
@@ -141,5 +157,7 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words
     same = (F.xxhash64(documents["text"]) == found["_hash"]) & documents["doc_id"].eqNullSafe(found["_id"])
     lines = F.split(documents["text"], "\n")
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["_dropped"])
-    text = F.when(found["_dropped"].isNull(), documents["text"]).otherwise(F.array_join(F.transform(places, lambda k: lines[k]), "\n"))
+    # The outer transform has one element, all lines: so the text is split once, not for each line.
+    kept = F.transform(F.array(lines), lambda every: F.array_join(F.transform(places, lambda k: F.get(every, k)), "\n"))
+    text = F.when(found["_dropped"].isNull(), documents["text"]).otherwise(F.get(kept, F.lit(0)))
     return documents.join(found, same, "left").select(*[text.alias(c) if c == "text" else documents[c] for c in documents.columns])
