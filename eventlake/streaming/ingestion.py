@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventlake.functions.codec import decode_records
-from eventlake.functions.windows import WATERMARK_DELAY, WINDOW_DURATION
+from eventlake.functions.windows import WATERMARK_DELAY, WINDOW_DURATION, tumbling_window
 from eventlake.layout import Layout
 from eventlake.operators.rollups import window_rollup
 from eventlake.streaming.sinks import append_stream
@@ -41,22 +41,24 @@ def silver_rollup(
 def distinct_silver_rollup(
     events: DataFrame, window: str = WINDOW_DURATION, watermark: str = WATERMARK_DELAY
 ) -> DataFrame:
-    """The silver rollup counting each ``event_id`` once while the watermark allows.
-
-    Producer retries repeat a record seconds later; the deduplication keeps one
-    row per id and holds the id in state until the watermark passes its event
-    time, so the state holds about one watermark delay of ids. ``events`` must
-    carry the record's ``partition`` and ``offset``: a row without an event id is
-    keyed by them, so it is never merged with another.
+    """The silver rollup counting each ``event_id`` once in a window and category.
+
+    Producer retries repeat a record seconds later, with the same time and category.
+    The first aggregation leaves one row per window, category and event id, the
+    second rolls those up. Both judge lateness by the window, so an event counts as
+    long as its window is open, as in ``silver_rollup``. The state holds the ids of
+    open windows. ``events`` must carry the record's ``partition`` and ``offset``: a
+    row without an event id is keyed by them, so it is never merged with another.
     """
     record = F.concat_ws(":", F.lit("record"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-    keyed = (
-        events.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", watermark)
-        .withColumn("_dedup_key", F.when(F.col("event_id").isNotNull(), F.concat(F.lit("id:"), F.col("event_id"))).otherwise(record))
+    key = F.when(F.col("event_id").isNotNull(), F.concat(F.lit("id:"), F.col("event_id"))).otherwise(record)
+    once = (
+        events.withWatermark("event_time", watermark)
+        .where(F.col("event_time").isNotNull())
+        .groupBy(tumbling_window("event_time", window).alias("window"), "category", key.alias("event_key"))
+        .agg(F.max("price").alias("price"))
     )
-    unique = keyed.dropDuplicatesWithinWatermark(["_dedup_key"]).drop("_dedup_key")
-    return window_rollup(unique, keys=("category",), window=window)
+    return once.groupBy("window", "category").agg(F.count(F.lit(1)).alias("event_count"), F.avg("price").alias("avg_price"))
 
 
 def start_bronze(

@@ -217,6 +217,32 @@ def test_distinct_silver_counts_each_event_id_once(spark, folder):
     assert_same_rows(actual, [((s, s + WINDOW), c, n, m) for (s, c), (n, m) in expected.items()])
 
 
+def test_distinct_silver_keeps_late_events_of_open_windows(spark, scratch):
+    from eventlake.functions.codec import decode_records
+    from eventlake.streaming.ingestion import distinct_silver_rollup
+    from eventlake.streaming.sinks import append_stream
+
+    # Made-up events: "late" comes when the watermark is at 10:04, in a window that ends at 10:05.
+    deliveries = [
+        [("first", "10:01:00"), ("first", "10:01:00"), ("ahead", "10:14:00")],
+        [("late", "10:03:00"), ("end", "10:40:00")],
+        [("last", "11:40:00")],
+    ]
+    landing, sink, offset = f"{scratch}/landing", f"{scratch}/silver", 0
+    for events in deliveries:
+        rows = []
+        for name, time in events:
+            rows.append((None, payload(name, time, "books", 1.0), "clickstream-events", 0, offset, DAY, 0))
+            offset += 1
+        spark.createDataFrame(rows, TOPIC_RECORD).write.mode("append").parquet(landing)
+        decoded = decode_records(read_topic_archive(spark, landing), keep=("partition", "offset"))
+        query = append_stream(distinct_silver_rollup(decoded), sink, f"{scratch}/checkpoint", "available_now")
+        query.awaitTermination()
+        assert query.exception() is None
+    found = {r["window"]["start"].strftime("%H:%M"): r["event_count"] for r in read_table(spark, sink, SILVER).collect()}
+    assert found == {"10:00": 2, "10:10": 1, "10:40": 1}
+
+
 def test_streaming_silver_equals_batch_rollup_of_closed_windows(spark):
     from eventlake.functions.codec import decode_records
     from eventlake.operators.rollups import closed_window_rollup
