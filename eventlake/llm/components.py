@@ -19,7 +19,7 @@ def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
     edges = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
     state = None
     while True:
-        edges = stored(_contract(_contract(edges, larger=True), larger=False), "links")
+        edges = stored(_contract(_contract(edges, larger=True), larger=False).distinct(), "links")
         found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if found == state:
             break
@@ -42,4 +42,4 @@ def _contract(edges: DataFrame, larger: bool) -> DataFrame:
         moved = joined.select(F.col("other").alias("high"), F.col("least").alias("low")).unionByName(
             least.select(F.col("node").alias("high"), F.col("least").alias("low"))
         )
-    return moved.distinct()
+    return moved

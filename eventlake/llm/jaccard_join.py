@@ -140,7 +140,8 @@ def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth
         others = placed.select("bucket", F.col("set_id").alias("other"), F.col("part").alias("other_part"))
         rest = outside.join(crowded, "bucket", "left_anti").join(others, "bucket").where("part != other_part")
         rest = rest.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-        links = links.unionByName(_similar(rest, sets, similarity))
+        # The groups found so far stand for the links that made them.
+        links = parts.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(_similar(rest, sets, similarity))
 
         again = stored(met.join(crowded, "bucket", "left_semi").select("set_id", "bucket"), "crowded-buckets")
         if again.isEmpty():
