@@ -88,6 +88,7 @@ def run(argv: list[str] | None = None) -> int:
     replay_source.add_argument("--archive")
     replay.add_argument("--topic", default="clickstream-events")
     replay.add_argument("--pattern", default=None)
+    replay.add_argument("--state-partitions", type=int, default=None, help="state partitions of the new silver checkpoint")
 
     for name in ("gold-refresh", "validated-gold"):
         job = jobs.add_parser(name)
@@ -145,7 +146,9 @@ def _dispatch(spark, args) -> int:
     if args.job == "replay":
         from eventlake.streaming.replay import replay_after_checkpoint_reset
 
-        result = replay_after_checkpoint_reset(spark, _records(spark, args), Layout(args.root))
+        result = replay_after_checkpoint_reset(
+            spark, _records(spark, args), Layout(args.root), state_partitions=args.state_partitions
+        )
         for folder, kept in result.kept.items():
             print(f"kept {folder} as {kept}")
         return 0

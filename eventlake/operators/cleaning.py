@@ -28,14 +28,17 @@ def collapse_replayed_rollups(silver: DataFrame) -> DataFrame:
     Replays after a lost checkpoint write a window again, as an exact copy or
     with fewer events; the fullest one is kept (ties go to the greater mean, NaN
     above numbers). ``copies`` counts the stored rows it stands for.
+
+    Rollups with equal counts are merged first, so both steps aggregate plain numbers.
     """
-    best = F.max(F.struct(F.col("event_count"), F.col("avg_price"))).alias("best")
-    return silver.groupBy("window", "category").agg(best, F.count(F.lit(1)).alias("copies")).select(
-        "window",
-        "category",
-        F.col("best.event_count").alias("event_count"),
-        F.col("best.avg_price").alias("avg_price"),
-        "copies",
+    by_count = silver.groupBy("window", "category", "event_count").agg(
+        F.max("avg_price").alias("avg_price"), F.count(F.lit(1)).alias("copies")
+    )
+    fullness = F.coalesce("event_count", F.lit(-(2**63)))  # a missing count ranks last
+    return by_count.groupBy("window", "category").agg(
+        F.max("event_count").alias("event_count"),
+        F.max_by("avg_price", fullness).alias("avg_price"),
+        F.sum("copies").alias("copies"),
     )
 
 

@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.schemas import EVENT_FIELDS
 
 
-def row_count(table: DataFrame) -> DataFrame:
-    """One row, ``row_count``: all rows of the table, repeats and all-null rows included."""
-    return table.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table: ``table_name`` and ``row_count``.
 
@@ -84,20 +79,21 @@ def decode_failure_report(decoded: DataFrame, value: str = "value") -> DataFrame
 def top_users(events: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` users with the most events: rows, share of all rows, sessions, products.
 
-    Shows a crawler that holds a large part of the traffic. The per-user counts
-    combine map-side, so the crawler's own rows cost one partial row per task;
-    the distinct counts first group by (user, session) and (user, product). The
-    share divides by a scalar count of all rows. A null user id is its own row.
-    Ties are broken by user id.
+    Shows a crawler that holds a large part of the traffic. Users are ranked by a
+    plain count, which combines map-side; sessions and products are then counted
+    for the ``n`` users alone, whose ids go to every task. The share divides by a
+    scalar count of all rows. A null user id is its own row. Ties are broken by user id.
     """
     total = events.select(F.count(F.lit(1))).scalar()
-    per_user = events.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("product_id").alias("products"),
+    order = (F.col("events").desc(), F.col("user_id").asc_nulls_first())
+    heaviest = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("events")).orderBy(*order).limit(n)
+    theirs = events.select(F.col("user_id").alias("user"), "session_id", "product_id").join(
+        F.broadcast(heaviest), F.col("user").eqNullSafe(F.col("user_id"))
     )
-    ranked = per_user.orderBy(F.col("events").desc(), F.col("user_id").asc_nulls_first()).limit(n)
-    return ranked.select("user_id", "events", (F.col("events") / total).alias("share"), "sessions", "products")
+    counted = theirs.groupBy("user_id", "events").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("product_id").alias("products")
+    )
+    return counted.select("user_id", "events", (F.col("events") / total).alias("share"), "sessions", "products").orderBy(*order)
 
 
 def retried_delivery_report(records: DataFrame) -> DataFrame:
@@ -111,36 +107,21 @@ def retried_delivery_report(records: DataFrame) -> DataFrame:
     payload's first arrival to a repeat landing in the partition.
 
     Payloads are grouped by a SHA-256 digest of key and value, so the shuffles
-    carry 64 hex characters instead of the payload. Both aggregations combine
-    map-side, and the join pairs two aggregated tables: a payload repeated a
-    third of all times is one row per partition by then.
+    carry 64 hex characters instead of the payload. A payload repeated a third of
+    all times is one row per partition before the window looks for its first arrival.
     """
     key_digest = F.coalesce(F.sha2(F.col("key"), 256), F.lit(""))
     digest = F.when(F.col("value").isNotNull(), F.sha2(F.concat(key_digest, F.lit(":"), F.sha2(F.col("value"), 256)), 256))
     per_partition = records.groupBy(digest.alias("digest"), "partition").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("timestamp").alias("last_ts"),
-        F.min(F.struct(F.col("timestamp").alias("ts"), F.col("offset"))).alias("first_here"),
-    )
-    first = (
-        per_partition.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(
-            F.min(
-                F.struct(F.col("first_here.ts").alias("ts"), F.col("partition"), F.col("first_here.offset").alias("offset"))
-            ).alias("first")
-        )
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_here"), F.max("timestamp").alias("last_here")
     )
-    joined = per_partition.join(first, "digest", "left")
-    holds_first = F.coalesce(F.col("first.partition") == F.col("partition"), F.lit(False))
-    repeats = F.when(F.col("digest").isNull(), F.lit(0)).otherwise(F.col("n") - F.when(holds_first, 1).otherwise(0))
-    delay = F.when(repeats > 0, F.unix_millis("last_ts") - F.unix_millis(F.col("first.ts")))
-    return (
-        joined.select("partition", "n", repeats.alias("repeats"), delay.alias("delay"))
-        .groupBy("partition")
-        .agg(
-            F.sum("n").alias("records"),
-            F.sum("repeats").cast("bigint").alias("repeated_records"),
-            F.max("delay").alias("max_repeat_delay_ms"),
-        )
+    arrivals = Window.partitionBy("digest").orderBy("first_here", "partition")
+    ranked = per_partition.withColumns({"arrival": F.row_number().over(arrivals), "first": F.min("first_here").over(arrivals)})
+    # The partition of the first arrival holds one record that repeats nothing.
+    repeats = F.when(F.col("digest").isNull(), 0).when(F.col("arrival") == 1, F.col("n") - 1).otherwise(F.col("n"))
+    delay = F.when(repeats > 0, F.unix_millis("last_here") - F.unix_millis("first"))
+    return ranked.groupBy("partition").agg(
+        F.sum("n").alias("records"),
+        F.sum(repeats).alias("repeated_records"),
+        F.max(delay).alias("max_repeat_delay_ms"),
     )

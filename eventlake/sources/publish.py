@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventlake.functions.codec import encode_events, encode_payload
 from eventlake.sources.topic import TOPIC
@@ -75,8 +74,3 @@ def publish_stream_to_files(events: DataFrame, folder: str, checkpoint: str, tri
 def publish_to_files(events: DataFrame, folder: str, mode: str = "append") -> None:
     """Write each event row as one JSON line of text files in ``folder``."""
     events.select(encode_payload(events).alias("value")).write.mode(mode).text(folder)
-
-
-def message_text(messages: DataFrame) -> DataFrame:
-    """The UTF-8 text of published messages, for inspection."""
-    return messages.select(F.decode("value", "UTF-8").alias("value"))

@@ -47,8 +47,3 @@ def read_part_files(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def overwrite_table(table: DataFrame, path: str) -> None:
     """Replace the table at ``path`` with ``table``'s rows; repeating it gives the same table."""
     table.write.mode("overwrite").parquet(path)
-
-
-def append_table(table: DataFrame, path: str) -> None:
-    """Add ``table``'s rows to the table at ``path``."""
-    table.write.mode("append").parquet(path)

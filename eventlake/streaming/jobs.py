@@ -36,15 +36,15 @@ from eventlake.streaming.ingestion import (
 ARCHIVE = "click_messages"
 
 
-def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The topic archive in ``folder`` as a stream of records.
+def archive_stream(spark: SparkSession, folder: str, streaming: bool = True) -> DataFrame:
+    """The topic archive in ``folder`` as a stream of records, or as a table of them.
 
     The archive is a folder of part files, or one or more files beside other tables.
     """
     table = f"{folder}/{ARCHIVE}.parquet"
     if is_dir(spark, table):
-        return read_topic_archive(spark, table)
-    return read_topic_archive(spark, folder, f"{ARCHIVE}*.parquet")
+        return read_topic_archive(spark, table, streaming=streaming)
+    return read_topic_archive(spark, folder, f"{ARCHIVE}*.parquet", streaming=streaming)
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -114,9 +114,8 @@ def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest decoded event time and the watermark silver reached, after the whole topic."""
     layout = Layout(run_dir(spark, "watermark"))
-    job = ingest(archive_stream(spark, tables_dir), layout)
-    reached = last_watermark(job.silver)
-    bronze = read_table(spark, layout.bronze, EVENT)
-    return bronze.agg(F.max("event_time").alias("max_event_time")).select(
+    reached = last_watermark(run_silver(archive_stream(spark, tables_dir), layout))
+    events = decoded_events(archive_stream(spark, tables_dir, streaming=False))
+    return events.agg(F.max("event_time").alias("max_event_time")).select(
         "max_event_time", F.to_timestamp(F.lit(reached)).alias("watermark")
     )

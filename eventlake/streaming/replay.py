@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventlake.functions.windows import WATERMARK_DELAY, WINDOW_DURATION
 from eventlake.layout import Layout
 from eventlake.sources import fs
 from eventlake.streaming.ingestion import Ingestion, ingest
@@ -36,12 +37,20 @@ def has_offsets(spark: SparkSession, checkpoint: str) -> bool:
     return bool(fs.list_names(spark, f"{checkpoint}/offsets"))
 
 
-def replay_after_checkpoint_reset(spark: SparkSession, records: DataFrame, layout: Layout) -> Replay:
+def replay_after_checkpoint_reset(
+    spark: SparkSession,
+    records: DataFrame,
+    layout: Layout,
+    window: str = WINDOW_DURATION,
+    watermark: str = WATERMARK_DELAY,
+    state_partitions: int | None = None,
+) -> Replay:
     """Rebuild bronze and silver from ``records`` (read from the earliest offsets).
 
     Refuses while a checkpoint still holds offsets, since then the normal restart
     is the right action. Kept sink folders are moved to ``<folder>.before-replay-<time>-<id>``;
     their commit logs then name the old place, so read them with ``read_part_files``.
+    ``window``, ``watermark`` and ``state_partitions`` are those of the ingestion.
     """
     for checkpoint in (layout.bronze_checkpoint, layout.silver_checkpoint):
         if has_offsets(spark, checkpoint):
@@ -54,4 +63,5 @@ def replay_after_checkpoint_reset(spark: SparkSession, records: DataFrame, layou
             fs.rename(spark, folder, target)
             kept[folder] = target
             log.info("moved kept sink folder %s to %s", folder, target)
-    return Replay(ingest(records, layout), kept)
+    job = ingest(records, layout, window=window, watermark=watermark, state_partitions=state_partitions)
+    return Replay(job, kept)

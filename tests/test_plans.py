@@ -46,3 +46,28 @@ def test_accounting_has_no_join(spark):
     tables = data_dir("sf0.001")
     df = bronze_silver_accounting(jobs.read_bronze(spark, tables), jobs.read_silver(spark, tables))
     assert "Join" not in executed(df)
+
+
+def test_retried_deliveries_scan_once_without_a_join(spark):
+    plan = executed(jobs.retried_deliveries(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "SortAggregate" not in plan
+
+
+def test_top_users_count_distinct_values_of_the_heaviest_only(spark):
+    plan = executed(jobs.top_users(spark, data_dir("sf0.001")))
+    assert plan.index("Expand") < plan.index("BroadcastHashJoin")  # the join is below, so it runs first
+
+
+def test_deduplicated_silver_aggregates_by_hash(spark):
+    assert "SortAggregate" not in executed(jobs.silver_deduplicated(spark, data_dir("sf0.001")))
+
+
+def test_watermark_position_writes_no_bronze(spark, monkeypatch):
+    from eventlake.streaming import ingestion, jobs as stream_jobs
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("bronze was started")
+
+    monkeypatch.setattr(ingestion, "start_bronze", refuse)
+    monkeypatch.setattr(stream_jobs, "start_bronze", refuse)
+    assert stream_jobs.watermark_position(spark, data_dir("sf0.001")).first()["watermark"] is not None

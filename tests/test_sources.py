@@ -1,5 +1,8 @@
 """Source and sink options, checked without a broker: the calls are recorded by a stand-in reader."""
 
+import pytest
+
+from eventlake.sources import publish
 from eventlake.sources.topic import read_topic
 
 
@@ -47,3 +50,41 @@ def test_archive_and_topic_share_record_columns(spark):
     archive = read_topic_archive(spark, data_dir("sf0.001"), "click_messages*.parquet", streaming=False)
     assert archive.schema == TOPIC_RECORD
     assert archive.count() == 1060
+
+
+class FakeMessages:
+    """Encoded messages whose writers record what they are asked to do."""
+
+    def __init__(self):
+        self.write, self.writeStream = Recorder(), Recorder()
+
+
+@pytest.fixture
+def messages(monkeypatch):
+    encoded = FakeMessages()
+    monkeypatch.setattr(publish, "encode_events", lambda events: encoded)
+    return encoded
+
+
+def test_batch_publishing_sends_encoded_events_to_the_topic(messages):
+    publish.publish_to_topic(None, "broker:9092", options={"kafka.acks": "all"})
+    assert messages.writeStream.calls == []
+    assert messages.write.calls == [
+        ("format", ("kafka",)),
+        ("option", ("kafka.bootstrap.servers", "broker:9092")),
+        ("option", ("topic", "clickstream-events")),
+        ("option", ("kafka.acks", "all")),
+        ("save", ()),
+    ]
+
+
+def test_stream_publishing_keeps_a_checkpoint(messages):
+    publish.publish_stream_to_topic(None, "broker:9092", "/lake/checkpoints/publish", topic="other")
+    assert messages.write.calls == []
+    assert messages.writeStream.calls == [
+        ("format", ("kafka",)),
+        ("option", ("kafka.bootstrap.servers", "broker:9092")),
+        ("option", ("topic", "other")),
+        ("option", ("checkpointLocation", "/lake/checkpoints/publish")),
+        ("start", ()),
+    ]
