@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.chunk_table import in_slices
 from eventlake.llm.components import connected_groups
 from eventlake.llm.stored import keep_ids, stored
 
@@ -54,11 +55,30 @@ def shingle_set(text: str, words: int = 5) -> np.ndarray:
     return np.unique((_mix(runs) >> np.uint64(32)).astype(np.uint32))
 
 
-def child_paths(path: int, shingles: np.ndarray) -> list[int]:
-    """Where a set goes from a bucket: on one sampled token, and for a quarter of the buckets on two."""
+def _samples(path: int) -> np.ndarray:
+    """The seeds that sample tokens in a bucket: one, and for a quarter of the buckets two."""
     seeds = _mix(np.array([path, path ^ 0x5BD1E995], np.int64).astype(np.uint64) + np.uint64(1))
-    samples = seeds[: 2 if int(seeds[0]) % 4 == 0 else 1]
-    return [int(_mix(seed + _mix(shingles ^ seed).min(keepdims=True))[0].astype(np.int64)) for seed in samples]
+    return seeds[: 2 if int(seeds[0]) % 4 == 0 else 1]
+
+
+def child_paths(path: int, shingles: np.ndarray) -> list[int]:
+    """Where a set goes from a bucket: on one or two sampled tokens."""
+    return [int(_mix(seed + _mix(shingles ^ seed).min(keepdims=True))[0].astype(np.int64)) for seed in _samples(path)]
+
+
+def first_buckets(sets: list[np.ndarray], runs: int) -> list[np.ndarray]:
+    """Each set's buckets after the first split of every run; an empty set has none."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    full = np.flatnonzero(sizes)
+    buckets = [np.empty(0, np.int64)] * len(sets)
+    if len(full):
+        tokens, starts = np.concatenate(sets).astype(np.uint64), (np.cumsum(sizes) - sizes)[full]
+        seeds = np.concatenate([_samples(run) for run in range(runs)])
+        # All sets start in the same buckets, so one pass over all tokens serves each seed.
+        found = np.stack([_mix(seed + np.minimum.reduceat(_mix(tokens ^ seed), starts)) for seed in seeds], axis=1).astype(np.int64)
+        for k, row in zip(full, found):
+            buckets[k] = row
+    return buckets
 
 
 def needed_runs(similarity: float, recall: float, depth: int) -> int:
@@ -76,9 +96,12 @@ def _text_sets(documents: DataFrame, runs: int, words: int) -> DataFrame:
     @F.pandas_udf("shingles binary, buckets array<long>")
     def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets = [shingle_set(text, words) for text in texts]
-            buckets = [[b for run in range(runs) for b in child_paths(run, s.astype(np.uint64))] if len(s) else [] for s in sets]
-            yield pd.DataFrame({"shingles": [s.tobytes() for s in sets], "buckets": buckets})
+            sets, buckets = [], []
+            for part in in_slices(texts.tolist()):
+                found = [shingle_set(text, words) for text in part]
+                buckets += first_buckets(found, runs)
+                sets += [s.tobytes() for s in found]
+            yield pd.DataFrame({"shingles": sets, "buckets": buckets})
 
     found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), split(F.coalesce(documents["text"], F.lit(""))).alias("found"))
     rows = found.select("doc_id", "text_hash", "found.*")

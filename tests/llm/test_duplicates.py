@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+
 from eventlake.llm.components import connected_groups
-from eventlake.llm.jaccard_join import keep_one_of_each, near_duplicates, needed_runs
+from eventlake.llm.jaccard_join import child_paths, first_buckets, keep_one_of_each, near_duplicates, needed_runs
 from eventlake.llm.line_dedup import drop_repeated_lines
 
 WORDS = [a + b + c for a in ("ba", "ko", "ri", "tu") for b in ("lem", "son", "dar", "pif", "gu") for c in ("a", "et", "um", "ix")]
@@ -84,3 +86,11 @@ def test_nearly_equal_lines_are_repeats(documents):
     changed = [r["text"] for r in drop_repeated_lines(documents(*lines, *near)).where("doc_id >= 40").collect()]
     assert sum(text == "" for text in changed) >= 30  # hashing finds most of them, and what stays is whole
     assert set(changed) - {""} <= set(near)
+
+
+def test_buckets_of_many_sets_are_those_of_each_alone():
+    rng = np.random.default_rng(6)
+    sets = [rng.integers(0, 2**32, n, np.uint32) for n in (3, 0, 1, 400, 0)]
+    alone = [[p for run in range(9) for p in child_paths(run, s.astype(np.uint64))] if len(s) else [] for s in sets]
+    assert [buckets.tolist() for buckets in first_buckets(sets, 9)] == alone
+    assert first_buckets([], 9) == []
