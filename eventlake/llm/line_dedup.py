@@ -26,7 +26,6 @@ from eventlake.llm.stored import keep_ids, stored
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\n]+"
 _FEATURES = 7
 _BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
-_MAX_BITS = 14  # lines that differ in more bits of either hash are not compared
 
 
 def _most_common_bits(features: str) -> Column:
@@ -45,17 +44,14 @@ def _most_common_bits(features: str) -> Column:
 
 
 def with_simhash(lines: DataFrame) -> DataFrame:
-    """Adds two 64-bit SimHashes of each row's ``words``: ``simhash`` and ``second_simhash``.
+    """Adds a 64-bit SimHash of each row's ``words``, ``simhash``.
 
-    Their features are pairs of neighbouring words, sampled from the whole line: the 7
-    with the smallest hashes for one, the 7 with the largest for the other. Lines alike
-    mostly share both samples; lines that only have a passage in common rarely do.
+    Its features are pairs of neighbouring words, sampled from the whole line: the 7
+    with the smallest hashes.
     """
     pairs = F.sort_array(F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1))))
-    least, most = F.slice("pairs", 1, _FEATURES), F.slice("pairs", F.greatest(F.size("pairs") - _FEATURES + 1, F.lit(1)), _FEATURES)
-    sampled = lines.withColumn("pairs", pairs).withColumns({"least": least, "most": most})
-    hashed = sampled.withColumns({"simhash": _most_common_bits("least"), "second_simhash": _most_common_bits("most")})
-    return hashed.drop("pairs", "least", "most")
+    sampled = lines.withColumn("pairs", F.slice(pairs, 1, _FEATURES))
+    return sampled.withColumn("simhash", _most_common_bits("pairs")).drop("pairs")
 
 
 def _buckets(simhash_column: str) -> Column:
@@ -71,7 +67,7 @@ def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
     normalised = F.split(F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " "), "\n")
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(normalised).alias("place", "line"))
     lines = lines.withColumn("line", F.trim("line")).withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash", "second_simhash")
+    return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash")
 
 
 def _one_letter_each(words: Column) -> Column:
@@ -105,21 +101,14 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
 
 def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) between the hashes of distinct lines; lines that are alike are linked, directly or through others."""
-    distinct = lines.select("line_hash", "simhash", "second_simhash").distinct()
+    distinct = lines.select("line_hash", "simhash").distinct()
     bucketed = distinct.select("line_hash", F.explode(_buckets("simhash")).alias("bucket"))
     met = bucketed.withColumn("pivot", F.min("line_hash").over(Window.partitionBy("bucket"))).where("line_hash != pivot")
-    pivots = distinct.select(F.col("line_hash").alias("pivot"), F.col("simhash").alias("pivot_bits"), F.col("second_simhash").alias("pivot_second"))
-    met = stored(met.join(distinct, "line_hash").join(pivots, "pivot"), "line-buckets")
-
-    def near(a: str, b: str) -> Column:
-        return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= _MAX_BITS
-
-    close = met.where(near("simhash", "pivot_bits") & near("second_simhash", "pivot_second"))
-    to_pivot = _alike(close.select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
+    met = stored(met, "line-buckets")
+    to_pivot = _alike(met.select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
     unlike = met.join(to_pivot, (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"]), "left_anti")
-    others = met.select("bucket", F.col("line_hash").alias("other"), F.col("simhash").alias("other_bits"), F.col("second_simhash").alias("other_second"))
+    others = met.select("bucket", F.col("line_hash").alias("other"))
     rest = unlike.join(others, "bucket").where("line_hash != other")
-    rest = rest.where(near("simhash", "other_bits") & near("second_simhash", "other_second"))
     rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
     return to_pivot.unionByName(_alike(rest, lines, similarity))
 

@@ -88,6 +88,15 @@ def test_nearly_equal_lines_are_repeats(documents):
     assert set(changed) - {""} <= set(near)
 
 
+def test_lines_with_two_of_twenty_words_changed_are_repeats(documents):
+    lines = []
+    for seed in (10, 43, 44, 68, 129, 149):
+        one = prose(random.Random(seed), 20)
+        lines += [" ".join(one), " ".join([*one[:5], "changed", *one[6:14], "words", *one[15:]])]
+    texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(*lines)).collect()}
+    assert texts == {k: "" if k % 2 else line for k, line in enumerate(lines)}
+
+
 def test_buckets_of_many_sets_are_those_of_each_alone():
     rng = np.random.default_rng(6)
     sets = [rng.integers(0, 2**32, n, np.uint32) for n in (3, 0, 1, 400, 0)]
