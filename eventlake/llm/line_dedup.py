@@ -1,73 +1,73 @@
 """Removal of lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line is normalised to its lower-case words. Equal lines meet by their hash. For
-near ones, each distinct line gets a SimHash of 64 bits, cut into five blocks; two
-lines that differ in at most three bits agree on two whole blocks, so every pair of
-blocks is a bucket, and lines that share one are compared by edit distance. Lines
-that are alike, directly or through others, form a group, and one occurrence of a
-group stays: the first in the document with the least id. Everything runs as Spark
-expressions.
+near ones, the distinct words of each line are put in one order that all lines share,
+long words first, as they are rarer. Lines alike have most words in common, so they
+nearly always share two of their first five: each pair of these is a bucket, and
+lines that share one are compared by edit distance. Lines that are alike, directly
+or through others, form a group, and one occurrence of a group stays: the first in
+the document with the least id. Everything runs as Spark expressions.
 
 In a bucket all lines are compared with one of them. Only lines that are unlike it
 meet the others, since those that are like it are in its group already. A bucket
 of many variants of one line thus costs one comparison for each, not one per pair.
+A bucket with many lines unlike that one is split by further words first.
+
+Lines with up to a fifth of their words changed are found nearly always. Scattered
+typos leave few words whole: with one letter in ten changed, a line of 30 words is
+found about every second time.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_groups
 from eventlake.llm.stored import keep_ids, stored
 
 _BETWEEN_WORDS = r"[^\p{L}\p{N}\n]+"
-_FEATURES = 7
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))  # first bit and width
+_FIRST = 5  # words of a line whose pairs are its buckets
 
 
-def _most_common_bits(features: str) -> Column:
-    """The bits that most numbers of an array have set; an array with fewer than 7 repeats them in turn.
+def _ordered_words(words: Column) -> Column:
+    """The distinct words as numbers in the order that all lines share, long words first, and 0 as an end."""
 
-    Four sums of 4-bit counters hold the counts of all 64 bits; a count of 4 or more
-    sets its counter's third bit.
-    """
-    numbers = [F.get(features, F.lit(k) % F.size(features)) for k in range(_FEATURES)]
-    every_fourth = F.lit(0x1111111111111111)
-    bits = F.lit(0).cast("long")
-    for offset in range(4):
-        count = sum((F.shiftrightunsigned(n, offset).bitwiseAND(every_fourth) for n in numbers), F.lit(0).cast("long"))
-        bits = bits.bitwiseOR(F.shiftleft(F.shiftrightunsigned(count, 2).bitwiseAND(every_fourth), offset))
-    return bits
+    def number(word: Column) -> Column:
+        shortness = F.lit(16) - F.least(F.length(word), F.lit(15))
+        return F.shiftleft(shortness.cast("long"), 58).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 6))
 
+    return F.concat(F.sort_array(F.array_distinct(F.transform(words, number))), F.array(F.lit(0).cast("long")))
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """Adds a 64-bit SimHash of each row's ``words``, ``simhash``.
 
-    Its features are pairs of neighbouring words, sampled from the whole line: the 7
-    with the smallest hashes.
-    """
-    pairs = F.sort_array(F.transform("words", lambda word, at: F.xxhash64(word, F.get("words", at + 1))))
-    sampled = lines.withColumn("pairs", F.slice(pairs, 1, _FEATURES))
-    return sampled.withColumn("simhash", _most_common_bits("pairs")).drop("pairs")
+def _first_buckets(first: str) -> Column:
+    """Per pair of a line's first words: the ``bucket``, and ``at``, the place of its last word."""
+    pairs = [
+        F.when(F.size(first) > b, F.struct(F.xxhash64(F.get(first, F.lit(a)), F.get(first, F.lit(b))).alias("bucket"), F.lit(b).alias("at")))
+        for a, b in combinations(range(_FIRST), 2)
+    ]
+    return F.array_compact(F.array(*pairs))
 
 
-def _buckets(simhash_column: str) -> Column:
-    """One number for each pair of blocks, with their bits and the pair's own number."""
-    column = F.col(simhash_column)
-    blocks = [F.shiftrightunsigned(column, at).bitwiseAND(F.lit((1 << width) - 1)) for at, width in _BLOCKS]
-    pairs = enumerate(combinations(blocks, 2))
-    return F.array(*[(F.shiftleft(F.lit(k).cast("long"), 26) + F.shiftleft(a, 13) + b).cast("long") for k, (a, b) in pairs])
+def _next_buckets(ordered: str) -> Column:
+    """Where a line goes from a bucket: on its next word and the one after; at its end it stays."""
+    ways = [
+        F.when(F.size(ordered) > F.col("at") + k, F.struct(F.xxhash64("bucket", F.get(ordered, F.col("at") + k)).alias("bucket"), (F.col("at") + k).alias("at")))
+        for k in (1, 2)
+    ]
+    onwards = F.array_compact(F.array(*ways))
+    return F.when(F.size(onwards) > 0, onwards).otherwise(F.array(F.struct("bucket", "at")))
 
 
 def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
-    """Each line of at least ``min_words`` words: its document, place, normalised text, hash and SimHash."""
+    """Each line of at least ``min_words`` words: its document, place, normalised text, hash and first words."""
     normalised = F.split(F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " "), "\n")
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(normalised).alias("place", "line"))
     lines = lines.withColumn("line", F.trim("line")).withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    return with_simhash(lines).select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), "simhash")
+    first = F.slice(_ordered_words(F.col("words")), 1, _FIRST)
+    return lines.select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), first.alias("first"))
 
 
 def _one_letter_each(words: Column) -> Column:
@@ -99,18 +99,38 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     return stored(met.where(near("words") | near("line")).select("a", "b"), "line-links")
 
 
-def near_lines(lines: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the hashes of distinct lines; lines that are alike are linked, directly or through others."""
-    distinct = lines.select("line_hash", "simhash").distinct()
-    bucketed = distinct.select("line_hash", F.explode(_buckets("simhash")).alias("bucket"))
-    met = bucketed.withColumn("pivot", F.min("line_hash").over(Window.partitionBy("bucket"))).where("line_hash != pivot")
-    met = stored(met, "line-buckets")
-    to_pivot = _alike(met.select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
-    unlike = met.join(to_pivot, (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"]), "left_anti")
-    others = met.select("bucket", F.col("line_hash").alias("other"))
-    rest = unlike.join(others, "bucket").where("line_hash != other")
-    rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
-    return to_pivot.unionByName(_alike(rest, lines, similarity))
+def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth: int = 4) -> DataFrame:
+    """Links (a, b) between the hashes of distinct lines; lines that are alike are linked, directly or through others.
+
+    A bucket in which more than ``small`` lines are unlike its first one is split and
+    looked at again, ``max_depth`` times at most; what is left then is compared as it is.
+    """
+    rows = lines.select("line_hash", "first").distinct().select("line_hash", F.inline(_first_buckets("first")))
+    links = None
+    for depth in range(1, max_depth + 1):
+        shared = rows.groupBy("bucket").agg(F.min("line_hash").alias("pivot"), F.max("line_hash").alias("last"))
+        met = stored(rows.join(shared.where("pivot != last").drop("last"), "bucket"), "line-buckets")
+        to_pivot = _alike(met.where("line_hash != pivot").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
+        links = to_pivot if links is None else links.unionByName(to_pivot)
+
+        like = (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"])
+        unlike = stored(met.where("line_hash != pivot").join(to_pivot, like, "left_anti").select("bucket", "line_hash"), "unlike-lines")
+        crowded = unlike.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > small).select("bucket")
+        if depth == max_depth:
+            crowded = crowded.where("false")
+        others = met.select("bucket", F.col("line_hash").alias("other"))
+        rest = unlike.join(crowded, "bucket", "left_anti").join(others, "bucket").where("line_hash != other")
+        rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
+        links = links.unionByName(_alike(rest, lines, similarity))
+
+        again = stored(met.join(crowded, "bucket", "left_semi").select("line_hash", "bucket", "at"), "crowded-lines")
+        if again.isEmpty():
+            break
+        members = stored(again.select("line_hash").distinct(), "crowded-members")
+        texts = keep_ids(lines.select("line_hash", "line"), "line_hash", members).dropDuplicates(["line_hash"])
+        ordered = texts.select("line_hash", _ordered_words(F.split("line", " ")).alias("ordered"))
+        rows = stored(again.join(ordered, "line_hash").select("line_hash", F.inline(_next_buckets("ordered"))), "split-lines")
+    return links
 
 
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:

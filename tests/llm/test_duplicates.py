@@ -97,6 +97,30 @@ def test_lines_with_two_of_twenty_words_changed_are_repeats(documents):
     assert texts == {k: "" if k % 2 else line for k, line in enumerate(lines)}
 
 
+def test_lines_of_any_length_meet_their_near_copies(documents):
+    rng, lines = random.Random(12), []
+    for length, changes in ((5, 1), (10, 1), (10, 2), (20, 2), (20, 4), (30, 6)):
+        for _ in range(40):
+            line = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 10))) for _ in range(length)]
+            copy = list(line)
+            for at in rng.sample(range(length), changes):
+                copy[at] = "".join(rng.choices("qrstuvwxyz", k=len(copy[at])))
+            lines += [" ".join(line), " ".join(copy)]
+    texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(*lines)).collect()}
+    assert all(texts[k] == lines[k] for k in range(0, len(lines), 2))
+    for first in range(1, len(lines), 80):
+        assert sum(texts[k] == "" for k in range(first, first + 80, 2)) >= 36
+
+
+def test_near_copies_meet_in_crowded_buckets(documents):
+    rng = random.Random(13)
+    lines = [" ".join(["internationalisation", "telecommunications", *prose(rng, 20)]) for _ in range(150)]
+    near = [line + " ha" for line in lines]
+    texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(*lines, *near)).collect()}
+    assert [texts[k] for k in range(150)] == lines
+    assert sum(texts[k] == "" for k in range(150, 300)) >= 145
+
+
 def test_buckets_of_many_sets_are_those_of_each_alone():
     rng = np.random.default_rng(6)
     sets = [rng.integers(0, 2**32, n, np.uint32) for n in (3, 0, 1, 400, 0)]
