@@ -28,10 +28,16 @@ from pyspark.sql import functions as F
 from eventlake.llm.components import connected_groups
 from eventlake.llm.stored import keep_ids, stored
 
-_BETWEEN_WORDS = r"[^\p{L}\p{N}\n]+"
+_BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
+_UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)(?=[\p{L}\p{N}])"
 _FIRST = 5  # words of a line whose pairs are its buckets
 
 
+def _words(line: str) -> Column:
+    """The words of a normalised line; in scripts without spaces, each character is one."""
+    return F.split(F.regexp_replace(line, _UNSPACED, "$1 "), " ")
+
+
 def _ordered_words(words: Column) -> Column:
     """The distinct words as numbers in the order that all lines share, long words first, and 0 as an end."""
 
@@ -62,11 +68,17 @@ def _next_buckets(ordered: str) -> Column:
 
 
 def corpus_lines(documents: DataFrame, min_words: int = 5) -> DataFrame:
-    """Each line of at least ``min_words`` words: its document, place, normalised text, hash and first words."""
+    """Each line with words: its document, place, normalised text, hash and first words.
+
+    Lines under ``min_words`` words have no first words. Characters of scripts without
+    spaces are shorter than words, so a line also needs the length of that many
+    one-letter words with spaces between them.
+    """
     normalised = F.split(F.regexp_replace(F.lower("text"), _BETWEEN_WORDS, " "), "\n")
     lines = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(normalised).alias("place", "line"))
-    lines = lines.withColumn("line", F.trim("line")).withColumn("words", F.split("line", " ")).where(F.size("words") >= min_words)
-    first = F.slice(_ordered_words(F.col("words")), 1, _FIRST)
+    lines = lines.withColumn("line", F.trim("line")).where("line != ''").withColumn("words", _words("line"))
+    long_enough = (F.size("words") >= min_words) & (F.length("line") >= 2 * min_words - 1)
+    first = F.when(long_enough, F.slice(_ordered_words(F.col("words")), 1, _FIRST))
     return lines.select("doc_id", "text_hash", "place", "line", F.xxhash64("line").alias("line_hash"), first.alias("first"))
 
 
@@ -85,7 +97,7 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     pairs = stored(pairs.distinct(), "line-pairs")
     members = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "paired-lines")
     texts = keep_ids(lines.select("line_hash", "line"), "line_hash", members).dropDuplicates(["line_hash"])
-    texts = stored(texts.withColumn("words", _one_letter_each(F.split("line", " "))), "paired-texts")
+    texts = stored(texts.withColumn("words", _one_letter_each(_words("line"))), "paired-texts")
     one = texts.select(F.col("line_hash").alias("a"), F.col("line").alias("line_a"), F.col("words").alias("words_a"))
     other = texts.select(F.col("line_hash").alias("b"), F.col("line").alias("line_b"), F.col("words").alias("words_b"))
 
@@ -105,7 +117,7 @@ def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth:
     A bucket in which more than ``small`` lines are unlike its first one is split and
     looked at again, ``max_depth`` times at most; what is left then is compared as it is.
     """
-    rows = lines.select("line_hash", "first").distinct().select("line_hash", F.inline(_first_buckets("first")))
+    rows = lines.where("first IS NOT NULL").select("line_hash", "first").distinct().select("line_hash", F.inline(_first_buckets("first")))
     links = None
     for depth in range(1, max_depth + 1):
         shared = rows.groupBy("bucket").agg(F.min("line_hash").alias("pivot"), F.max("line_hash").alias("last"))
@@ -128,7 +140,7 @@ def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth:
             break
         members = stored(again.select("line_hash").distinct(), "crowded-members")
         texts = keep_ids(lines.select("line_hash", "line"), "line_hash", members).dropDuplicates(["line_hash"])
-        ordered = texts.select("line_hash", _ordered_words(F.split("line", " ")).alias("ordered"))
+        ordered = texts.select("line_hash", _ordered_words(_words("line")).alias("ordered"))
         rows = stored(again.join(ordered, "line_hash").select("line_hash", F.inline(_next_buckets("ordered"))), "split-lines")
     return links
 
@@ -136,7 +148,8 @@ def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth:
 def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
     """Per text with lines to remove: ``doc_id``, ``text_hash`` and ``dropped``, the places of those lines.
 
-    Lines under ``min_words`` words stay: they are too short to be called copies.
+    Lines under ``min_words`` words repeat only where they are equal: they are too short
+    to be called near copies. Lines without letters and digits stay.
     Rows that share an id count as one document, each keeping its own first line of
     a group; a null id comes after all others.
     """

@@ -76,7 +76,7 @@ def test_repeated_lines_leave_all_but_the_first_document(documents):
     cleaned = drop_repeated_lines(table)
     assert cleaned.columns == table.columns
     texts = {r["doc_id"]: r["text"] for r in cleaned.collect()}
-    assert texts == {1: f"{line}\nshort one", 2: f"{other}\nshort one", 3: None, 4: "", 5: "", None: ""}
+    assert texts == {1: f"{line}\nshort one", 2: other, 3: None, 4: "", 5: "", None: ""}
 
 
 def test_nearly_equal_lines_are_repeats(documents):
@@ -97,6 +97,18 @@ def test_lines_with_two_of_twenty_words_changed_are_repeats(documents):
     assert texts == {k: "" if k % 2 else line for k, line in enumerate(lines)}
 
 
+def test_short_lines_repeat_only_where_they_are_equal(documents):
+    texts = ["Read more\n---", "read more!\n---", "read mores", "की", "का", "第一章", "第二章", "第一章"]
+    cleaned = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(*texts)).collect()}
+    assert cleaned == dict(enumerate(texts)) | {1: "---", 7: ""}
+
+
+def test_lines_without_spaces_meet_their_near_copies(documents):
+    line = "我们昨天在河边的小镇上看见了一座很老的石桥"
+    texts = [line, line.replace("昨", "今"), "他们明年要去山里种一大片新的苹果树"]
+    assert [r["text"] for r in drop_repeated_lines(documents(*texts)).orderBy("doc_id").collect()] == [line, "", texts[2]]
+
+
 def test_lines_of_any_length_meet_their_near_copies(documents):
     rng, lines = random.Random(12), []
     for length, changes in ((5, 1), (10, 1), (10, 2), (20, 2), (20, 4), (30, 6)):
