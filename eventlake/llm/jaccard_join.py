@@ -28,6 +28,7 @@ from eventlake.llm.stored import keep_ids, stored
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
+_MAX_DEPTH = 4  # looks at a bucket that stays crowded
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -81,10 +82,13 @@ def first_buckets(sets: list[np.ndarray], runs: int) -> list[np.ndarray]:
     return buckets
 
 
-def needed_runs(similarity: float, recall: float, depth: int) -> int:
-    """Runs after which a pair of this similarity has met with probability ``recall``, if each run splits ``depth`` times."""
+def needed_runs(similarity: float, recall: float, max_depth: int) -> int:
+    """Runs after which a pair of this similarity has met with probability ``recall``, in buckets looked at ``max_depth`` times.
+
+    They are split once before the first look and twice before each other one.
+    """
     stay = 1.0
-    for _ in range(depth):
+    for _ in range(2 * max_depth - 1):
         both = similarity * stay
         stay = 0.75 * both + 0.25 * (1 - (1 - both) ** 2)
     return math.ceil(math.log(1 - recall) / math.log(1 - stay))
@@ -129,7 +133,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return stored(pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b"), "set-links")
 
 
-def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = 4) -> DataFrame:
+def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = _MAX_DEPTH) -> DataFrame:
     """Links (a, b) that join all similar sets into their classes, directly or through others.
 
     ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. In
@@ -259,7 +263,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, words: int =
     repeat its id and text are all marked). A null or empty text has no shingles,
     hence no links and a class of its own; null ids come after all others.
     """
-    texts = stored(_text_sets(documents, needed_runs(similarity, recall, depth=4), words), "shingles")
+    texts = stored(_text_sets(documents, needed_runs(similarity, recall, _MAX_DEPTH), words), "shingles")
     some = texts.where("set_id IS NOT NULL")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
     copies = some.groupBy("set_id").agg(F.count("*").alias("copies"), F.min(order).alias("first"))

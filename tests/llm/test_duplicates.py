@@ -67,6 +67,18 @@ def test_more_runs_for_more_recall():
     assert needed_runs(0.8, 0.9, 2) < needed_runs(0.8, 0.999, 2) < needed_runs(0.8, 0.999, 6)
 
 
+def test_runs_suffice_where_buckets_stay_crowded():
+    rng, met = np.random.default_rng(8), 0
+    for run in range(1000):
+        tokens = rng.integers(0, 2**32, 100, np.uint64)
+        one, other = tokens[:90], tokens[10:]  # 80 of 100 shared
+        paths = {run}
+        for _ in range(7):  # once before the first look, twice before each of three more
+            paths = {p for path in paths for p in set(child_paths(path, one)) & set(child_paths(path, other))}
+        met += bool(paths)
+    assert (1 - met / 1000) ** needed_runs(0.8, 0.999, 4) < 0.002
+
+
 def test_repeated_lines_leave_all_but_the_first_document(documents):
     rng = random.Random(5)
     line, other = " ".join(prose(rng, 40)), " ".join(prose(rng, 40))
