@@ -143,7 +143,7 @@ class WordTokenizer:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self._special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = self.tokenizer.get_vocab()
         self.bits = max(vocabulary.values()).bit_length()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -157,7 +157,9 @@ class WordTokenizer:
         for chunk in chunks:
             core = chunk.rstrip(".,")
             core = core if core[-1:].isalpha() else chunk
-            split.append((core.lower() if core.isascii() else core, chunk[len(core) :]))
+            lower = core.lower() if core.isascii() else core
+            # The strings of special tokens count only as they are written, so a word that has one in any case stays whole.
+            split.append((chunk, "") if any(s in lower for s in self._special) else (lower, chunk[len(core) :]))
         runs = self._words(list(dict.fromkeys(part for pair in split for part in pair)))
         return [runs[core] + runs[tail] for core, tail in split]
 

@@ -30,6 +30,15 @@ def test_token_files_hold_the_library_s_ids_in_order(documents):
         start += len(ids)
 
 
+def test_strings_of_special_tokens_get_the_library_s_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made up for the test.
+    texts = ["end <|endoftext|> next", "End<|endoftext|>Next, <|startoftext|>.", "<|EndOfText|> <|ENDOFTEXT|>so.", "<|endoftext|>\n<|endoftext|>"]
+    for text, ids in zip(texts, token_files.WordTokenizer(path).encode(texts), strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_wavelet_matrix_counts_and_finds():
     ids = np.random.default_rng(2).integers(0, 40, 3000)
     matrix = token_files.WaveletMatrix.build(ids, 6)
