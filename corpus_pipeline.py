@@ -8,6 +8,7 @@ reads it back for the next one, so a lost executor costs no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import drop_contaminated
 from eventlake.llm.jaccard_join import keep_one_of_each
@@ -24,8 +25,10 @@ def keep_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, each repeated line left in one of them only."""
-    return drop_repeated_lines(documents)
+    """Each repeated line left in one document only; documents that lose all their words this way are dropped."""
+    had_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    cut = drop_repeated_lines(documents.withColumn("_had_words", had_words))
+    return cut.where(~F.col("_had_words") | F.col("text").rlike(r"\S")).drop("_had_words")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 
+import corpus_pipeline
 from eventlake.llm.components import connected_groups
 from eventlake.llm.jaccard_join import child_paths, first_buckets, keep_one_of_each, near_duplicates, needed_runs
 from eventlake.llm.line_dedup import drop_repeated_lines
@@ -145,6 +146,13 @@ def test_near_copies_meet_in_crowded_buckets(documents):
     assert sum(texts[k] == "" for k in range(150, 300)) >= 145
 
 
+def test_one_of_many_exact_copies_passes_line_dedup(spark, documents):
+    text = "the first line of a copied text\n\nand its second line after a gap"
+    cut = corpus_pipeline.cut_repeated_lines(spark, documents(text, text, "", None, text), "")
+    assert cut.columns == ["doc_id", "text", "n_words"]
+    assert {r["doc_id"]: r["text"] for r in cut.collect()} == {0: text, 2: "", 3: None}
+
+
 def test_buckets_of_many_sets_are_those_of_each_alone():
     rng = np.random.default_rng(6)
     sets = [rng.integers(0, 2**32, n, np.uint32) for n in (3, 0, 1, 400, 0)]
