@@ -1,20 +1,17 @@
 """JSON payload codec: topic records to typed events, and events back to payloads.
 
-Decoding never fails or drops a record: the payload bytes are read as UTF-8
-(invalid sequences replaced by U+FFFD), anything that is not a JSON object
-(cut off, plain text, an array, a scalar, empty or null) decodes to eight
-nulls, names match exactly and unknown fields are ignored. A value that cannot
-take its field's type is null on its own. ``event_time`` takes ISO-8601 text
-with an offset or ``Z`` (any fraction) and JSON numbers of epoch seconds.
-
-JSON types are taken exactly: text fields take JSON strings only, ``price`` JSON
-numbers only (``NaN`` and infinities included), ``event_time`` needs an offset and
-may be a fractional number of seconds, and anything after the object voids the
-record. Values that could have the wrong type are found by cheap tests and settled
-by a strict parse of that record alone into a variant, which keeps each value's
-JSON type. A record that also holds a bare ``NaN`` or infinity is not strict JSON;
-there a doubtful price and a numeric time are taken as numbers and a text field as
-text, unless it is the rendering of a bare ``NaN`` or infinity.
+Decoding is one typed ``from_json``. It never fails or drops a record: the payload
+bytes are read as UTF-8 (invalid sequences replaced by U+FFFD), and anything that
+does not start with a complete JSON object (cut off, plain text, an array, a scalar,
+empty or null) decodes to eight nulls. Text after the object is ignored, as are
+unknown fields; names match exactly. A value that cannot take its field's type is
+null on its own:
+
+* text fields keep strings as sent, and take any other value but null as its JSON text;
+* ``price`` takes numbers, a bare ``NaN`` or infinity, and the strings that name those;
+* ``event_time`` takes ISO-8601 text, in the session's time zone where it has no
+  offset, and whole numbers of epoch seconds. A time outside the years 1 to 9999,
+  such as epoch milliseconds give, is null: it would close every window of a stream.
 """
 
 from __future__ import annotations
@@ -23,23 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlake.schemas import EVENT_FIELDS
+from eventlake.schemas import EVENT, EVENT_FIELDS
 
-TEXT_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
-
-# What the first parse asks for: every field as text, but the price as a double.
-_RAW = T.StructType(
-    [T.StructField(name, T.DoubleType() if name == "price" else T.StringType()) for name in EVENT_FIELDS]
-)
-
-# ISO-8601 date and time with seconds, an optional fraction and a required offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)$"
-# Epoch seconds Spark timestamps can hold: years 1 to 9999.
-_MIN_SECONDS, _MAX_SECONDS = -62135596800, 253402300799
-
-# Each payload is parsed as the first element of an array that ends with this one. If it
-# is missing or not the second element, the payload was not a single object.
-_LAST_EVENT_ID = "eventlake:end-of-payload"
+# The years 1 to 9999 as epoch seconds.
+_FIRST_SECOND, _LAST_SECOND = -62135596800, 253402300799
 
 # Encoding keeps microseconds and an explicit offset, and writes every key,
 # null fields included, so that decoding gives back the same row.
@@ -55,78 +39,17 @@ def payload_text(value: Column | str = "value") -> Column:
     return F.make_valid_utf8(col.cast(T.StringType()))
 
 
-# Text Spark renders for a non-string JSON value: a number, a literal, an object or an
-# array; a bare NaN or infinity comes out in quotes.
-_NUMBER_TEXT = r"^[+-]?[0-9][0-9.eE+-]*$"
-_NON_FINITE_TEXT = ("NaN", "Infinity", "-Infinity", "+Infinity")
-# Only text that starts with a digit or sign is tested by regex.
-_NUMBER_START = (ord("+"), ord("-"), *range(ord("0"), ord("9") + 1))
-
-
-def _may_not_be_string(text: Column) -> Column:
-    """True for text that Spark may have rendered from a non-string JSON value."""
-    number_like = F.ascii(text).isin(*_NUMBER_START)
-    return F.coalesce(
-        text.startswith("{")
-        | text.startswith("[")
-        | text.startswith('"')
-        | text.isin("true", "false", *_NON_FINITE_TEXT)
-        | (number_like & text.rlike(_NUMBER_TEXT)),
-        F.lit(False),
-    )
-
-
-def _json_kind(strict: Column, name: str) -> Column:
-    """The JSON type of a top-level field (``STRING``, ``BIGINT``, ``OBJECT<...>``, ...)."""
-    return F.schema_of_variant(F.variant_get(strict, f"$.{name}", "variant"))
-
-
 def decode_text(frame: DataFrame, text: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The eight event fields decoded from the JSON text column ``text``.
 
     ``keep`` names columns of ``frame`` to carry in front of the event fields.
     Works on batch and streaming input alike.
     """
-    closed = F.concat(F.lit("["), F.col(text), F.lit(f',{{"event_id":"{_LAST_EVENT_ID}"}}]'))
-    parsed = frame.select(*keep, F.col(text).alias("_text"), F.from_json(closed, T.ArrayType(_RAW)).alias("_parsed"))
-    single = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1))["event_id"] == _LAST_EVENT_ID)
-    first = parsed.select(*keep, "_text", F.when(single, F.get("_parsed", F.lit(0))).alias("_raw"))
-    raw = {name: F.col(f"_raw.{name}") for name in EVENT_FIELDS}
-    price, time_text = raw["price"], raw["event_time"]
-    # A record is flagged when a value may carry the wrong JSON type; only flagged
-    # records are parsed again.
-    flagged = F.coalesce(F.isnan(price) | (F.abs(price) == F.lit(float("inf"))), F.lit(False)) | F.coalesce(
-        time_text.rlike(_NUMBER_TEXT), F.lit(False)
-    )
-    for name in TEXT_FIELDS:
-        flagged = flagged | _may_not_be_string(raw[name])
-    # A strict parse keeps each value's JSON type. It runs once, only for a flagged
-    # record, and is null for a record with a bare NaN or infinity (not strict JSON).
-    second = first.select(
-        *keep,
-        "_raw",
-        flagged.alias("_flagged"),
-        F.when(flagged, F.try_parse_json(F.col("_text"))).alias("_strict"),
-    )
-    strict, settled = F.col("_strict"), ~F.col("_flagged") | F.col("_strict").isNull()
-
-    columns = []
-    for name in EVENT_FIELDS:
-        if name == "event_time":
-            seconds = time_text.try_cast(T.DecimalType(38, 6))
-            numeric = F.col("_flagged") & time_text.rlike(_NUMBER_TEXT) & seconds.between(_MIN_SECONDS, _MAX_SECONDS)
-            value = F.when(time_text.rlike(ISO_INSTANT), time_text.try_cast(T.TimestampType())).when(
-                numeric & (strict.isNull() | (_json_kind(strict, name) != "STRING")), F.timestamp_seconds(seconds)
-            )
-            columns.append(value.alias(name))
-        elif name == "price":
-            columns.append(F.when((settled | (_json_kind(strict, name) != "STRING")), price).alias(name))
-        else:
-            # Without a strict parse, only the quoted rendering of a bare NaN or infinity is known.
-            rendered = F.coalesce(strict.isNull() & raw[name].isin(*[f'"{t}"' for t in _NON_FINITE_TEXT]), F.lit(False))
-            keep_text = (settled & ~rendered) | (_json_kind(strict, name) == "STRING")
-            columns.append(F.when(keep_text, raw[name]).alias(name))
-    return second.select(*keep, *columns)
+    parsed = frame.select(*keep, F.from_json(text, EVENT).alias("_event"))
+    time = F.col("_event.event_time")
+    in_range = time.between(F.timestamp_seconds(F.lit(_FIRST_SECOND)), F.timestamp_seconds(F.lit(_LAST_SECOND)))
+    fields = {name: F.col(f"_event.{name}") for name in EVENT_FIELDS} | {"event_time": F.when(in_range, time)}
+    return parsed.select(*keep, *[value.alias(name) for name, value in fields.items()])
 
 
 def decode_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

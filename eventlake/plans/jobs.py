@@ -184,11 +184,6 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_records(read_messages(spark, tables_dir), keep=("partition", "offset"))
 
 
-def json_decode_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same as ``json_decode``, which applies the JSON types exactly; kept for its callers."""
-    return json_decode(spark, tables_dir)
-
-
 def decode_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of null, undecodable and incomplete records in the topic archive."""
     decoded = decode_records(read_messages(spark, tables_dir), keep=("value",))

@@ -10,64 +10,69 @@ import math
 import re
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
-from decimal import ROUND_HALF_UP, Decimal
 
 STRING_FIELDS = ("event_id", "event_type", "user_id", "session_id", "product_id", "category")
 FIELDS = ("event_id", "event_time", "event_type", "user_id", "session_id", "product_id", "category", "price")
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}(?::?\d{2})?)$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?(Z|[+-]\d{2}(?::?\d{2})?)?)?$")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 WINDOW = timedelta(minutes=5)
 DELAY = timedelta(minutes=10)
 
 
 MIN_SECONDS, MAX_SECONDS = -62135596800, 253402300799
+NON_FINITE = {"NaN": math.nan, "Infinity": math.inf, "+Infinity": math.inf, "-Infinity": -math.inf}
+
+
+class Text(str):
+    """A JSON string; other values of a decoded object are plain Python ones."""
 
 
 def parse_time(value):
-    if isinstance(value, bool):
-        return None
-    if isinstance(value, float):
-        return None  # NaN or an infinity: not a time
-    if isinstance(value, (int, Decimal)):
-        if not MIN_SECONDS <= value <= MAX_SECONDS:
-            return None
-        seconds = Decimal(value).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-        return EPOCH + timedelta(microseconds=int(seconds * 1_000_000))
-    if not isinstance(value, str):
-        return None
-    m = ISO.match(value)
+    if isinstance(value, int) and not isinstance(value, bool):
+        return EPOCH + timedelta(seconds=value) if MIN_SECONDS <= value <= MAX_SECONDS else None
+    m = ISO.match(value) if isinstance(value, Text) else None
     if not m:
         return None
     year, month, day, hour, minute, second, fraction, offset = m.groups()
     micros = int((fraction or "0")[:6].ljust(6, "0"))
-    if offset == "Z":
+    if offset in (None, "Z"):  # the session's time zone is UTC
         tz = timezone.utc
     else:
         sign = 1 if offset[0] == "+" else -1
         minutes = offset[3:].lstrip(":") or "0"
         tz = timezone(sign * timedelta(hours=int(offset[1:3]), minutes=int(minutes)))
-    local = datetime(int(year), int(month), int(day), int(hour), int(minute), int(second), micros, tzinfo=tz)
+    local = datetime(int(year), int(month or 1), int(day or 1), int(hour or 0), int(minute or 0), int(second or 0), micros, tzinfo=tz)
     return local.astimezone(timezone.utc)
 
 
+def json_text(value):
+    """A text field: strings as sent, any other value but null as its JSON text."""
+    if value is None or isinstance(value, str):
+        return value if value is None else str(value)
+    if isinstance(value, float) and not math.isfinite(value):
+        return f'"{json.dumps(value)}"'
+    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
+def typed(value):
+    """``value`` with its strings marked, so that a key's text is told from a number."""
+    return Text(value) if isinstance(value, str) else value
+
+
 def decode(value: bytes | None) -> dict:
     empty = dict.fromkeys(FIELDS)
-    if value is None:
-        return empty
+    text = (value or b"").decode("utf-8", errors="replace").lstrip(" \t\r\n")
     try:
-        obj = json.loads(value.decode("utf-8", errors="replace"), parse_float=Decimal)
+        obj, _ = json.JSONDecoder().raw_decode(text)
     except ValueError:
         return empty
     if not isinstance(obj, dict):
         return empty
-    row = dict(empty)
-    for name in STRING_FIELDS:
-        row[name] = obj[name] if isinstance(obj.get(name), str) else None
+    row = {name: json_text(obj.get(name)) for name in STRING_FIELDS}
     price = obj.get("price")
-    row["price"] = float(price) if isinstance(price, (int, float, Decimal)) and not isinstance(price, bool) else None
-    row["event_time"] = parse_time(obj.get("event_time"))
-    if all(row[name] is None for name in FIELDS):
-        return empty
+    number = isinstance(price, (int, float)) and not isinstance(price, bool)
+    row["price"] = float(price) if number else NON_FINITE.get(price) if isinstance(price, str) else None
+    row["event_time"] = parse_time(typed(obj.get("event_time")))
     return row
 
 

@@ -1,3 +1,4 @@
+import math
 from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
@@ -64,6 +65,7 @@ EDGE_PAYLOADS = [
     b'{"event_id":"a","event_time":"2026-01-01 10:00:00+00:00"}',
     b'{"event_id":"a","event_time":1767261600.5}',
     b'{"event_id":"a","event_time":-1.5}',
+    b'{"event_id":"a","event_time":1767261600000}',
     b'{"event_id":"a","event_time":"1767261600"}',
     b'{"event_id":"a","event_time":1e30}',
     b'{"event_id":"a","event_time":true}',
@@ -116,12 +118,14 @@ def test_decoding_nulls_values_of_the_wrong_json_type_alone(spark):
     for row, want, payload in zip(rows, expected, EDGE_PAYLOADS):
         assert norm(tuple(row)[1:], exact=True) == norm(want, exact=True), payload
     by_payload = dict(zip(EDGE_PAYLOADS, rows))
-    assert by_payload[b'{"event_id":7,"category":"home"}']["event_id"] is None
-    assert by_payload[b'{"event_id":"a","price":"NaN"}']["price"] is None
+    assert by_payload[b'{"event_id":7,"category":"home"}']["event_id"] == "7"
+    assert by_payload[b'{"event_id":"a","category":true,"event_type":false}']["category"] == "true"
+    assert math.isnan(by_payload[b'{"event_id":"a","price":"NaN"}']["price"])
     assert by_payload[b'{"event_id":"a","price":Infinity}']["price"] == float("inf")
-    assert by_payload[b'{"event_id":"a","event_time":"2026-01-01T10:00:00"}']["event_time"] is None
-    assert by_payload[b'{"event_id":"a","event_time":1767261600.5}']["event_time"] == datetime(2026, 1, 1, 10, 0, 0, 500000)
-    assert by_payload[b'{"event_id":"a"} trailing']["event_id"] is None
+    assert by_payload[b'{"event_id":"a","event_time":"2026-01-01T10:00:00"}']["event_time"] == datetime(2026, 1, 1, 10)
+    assert by_payload[b'{"event_id":"a","event_time":1767261600.5}']["event_time"] is None
+    assert by_payload[b'{"event_id":"a","event_time":1767261600000}']["event_time"] is None
+    assert by_payload[b'{"event_id":"a"} trailing']["event_id"] == "a"
 
 
 def test_invalid_utf8_inside_a_string_becomes_replacement_character(spark):
