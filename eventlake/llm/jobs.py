@@ -18,6 +18,7 @@ from eventlake.llm import (
     language_id,
     line_dedup,
     quality_rules,
+    repeated_passages,
     secret_scan,
     sentencepiece_codec,
     token_files,
@@ -148,3 +149,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's class of near duplicates and its number of links in it."""
     return jaccard_join.near_duplicates(table(spark, tables_dir, "documents")).drop("text_hash", "is_first")
+
+
+def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's words, how many of them stand in passages that occur elsewhere, and a digest of the rest."""
+    found = repeated_passages.cut_repeated_passages(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
