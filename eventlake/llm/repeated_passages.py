@@ -84,59 +84,68 @@ def _full_windows(text: Column, at: Column, length: int) -> Column:
     """The places and hashes of all windows of ``length`` words that hold one of the short windows ``at``."""
     reach = length - ((length + 1) // 2 + 1) // 2
 
-    @F.pandas_udf("array<struct<start: int, window: long>>")
-    def extend(texts: pd.Series, places: pd.Series) -> pd.Series:
-        def windows(text: str, at: np.ndarray) -> list[tuple[int, int]]:
+    @F.pandas_udf("start array<int>, window array<long>")
+    def extend(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+        def windows(text: str, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             hashes = window_hashes(_hashed_words(split_words([text])), length).view(np.int64)
-            starts = np.unique((np.asarray(at)[:, None] - np.arange(reach + 1)).ravel())
-            starts = starts[(starts >= 0) & (starts < len(hashes))]
-            return [{"start": s, "window": h} for s, h in zip(starts.tolist(), hashes[starts].tolist())]
+            near = np.zeros(len(hashes) + reach + 1, np.int32)
+            near[np.asarray(at)] = 1  # a start is near if a short window begins in its reach
+            near = np.concatenate([[0], np.cumsum(near)])
+            starts = np.flatnonzero(near[reach + 1 :][: len(hashes)] > near[: len(hashes)])
+            return starts.astype(np.int32), hashes[starts]
 
-        return pd.Series(map(windows, texts, places), dtype=object)
+        return pd.DataFrame([windows(*row) for row in zip(texts, places)], columns=["start", "window"], dtype=object)
 
     return extend(text, at)
 
 
-def _repeated(windows: DataFrame, key: str, copies: str = "copies") -> DataFrame:
-    """The rows of ``windows`` whose ``key`` occurs more than once; equal texts count as often as they occur."""
-    more = windows.groupBy(key).agg(F.sum(copies).alias("times")).where("times > 1").select(key)
-    return windows.join(more, key, "left_semi")
+def _repeated(windows: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that occur more than once; equal texts count as often as they occur."""
+    return windows.groupBy(key).agg(F.sum("copies").alias("times")).where("times > 1").select(key)
 
 
 def repeated_starts(documents: DataFrame, length: int = 35) -> DataFrame:
     """Per text with repeated windows: ``text_hash``, and ``starts``, the numbers of the words where they start.
 
-    ``documents`` has ``doc_id``, ``text`` and ``text_hash``.
+    ``documents`` has ``doc_id``, ``text`` and ``text_hash``. Texts with copies are
+    left out: all their windows are repeated.
     """
     copies = documents.groupBy("text_hash").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
     sampled = documents.select("text_hash", _short_windows(F.col("text"), length).alias("w"))
-    zipped = F.arrays_zip("w.at", "w.short", "w.before", "w.after")
-    short = sampled.select("text_hash", F.lit(1).alias("copies"), F.inline(zipped))
-    short = stored(_repeated(short, "short").drop("short", "copies").distinct(), "short-windows")
-
-    short = short.join(copies, "text_hash")
-    sides = F.array("before", "after")
-    half = short.select("text_hash", "copies", "first_id", "at", F.explode(sides).alias("half")).where("half != 0")
-    places = _repeated(half, "half").groupBy("text_hash", "copies", "first_id").agg(F.collect_set("at").alias("at"))
+    short = sampled.select("text_hash", F.lit(1).alias("copies"), F.inline(F.arrays_zip("w.at", "w.short", "w.before", "w.after")))
+    # The repeated hashes are written first: Spark then splits a hash that many texts share in the join.
+    short = short.join(stored(_repeated(short, "short"), "short-hashes"), "short", "left_semi")
+    short = stored(short.drop("short", "copies").distinct(), "short-windows")
+
+    sides = short.join(copies, "text_hash").select("text_hash", "copies", "first_id", "at", F.explode(F.array("before", "after")).alias("half"))
+    half = sides.where("half != 0")
+    half = half.join(stored(_repeated(half, "half"), "half-hashes"), "half", "left_semi")
+    places = half.groupBy("text_hash", "copies", "first_id").agg(F.collect_set("at").alias("at"))
     places = stored(places, "half-windows").withColumnRenamed("text_hash", "its_hash")
 
     same = (documents["text_hash"] == places["its_hash"]) & documents["doc_id"].eqNullSafe(places["first_id"])
-    texts = documents.join(places, same)
-    full = texts.select("text_hash", "copies", F.inline(_full_windows(F.col("text"), F.col("at"), length)))
-    return _repeated(full, "window").groupBy("text_hash").agg(F.collect_set("start").alias("starts"))
+    extended = documents.join(places, same).select("text_hash", "copies", _full_windows(F.col("text"), F.col("at"), length).alias("w"))
+    full = extended.select("text_hash", "copies", F.inline(F.arrays_zip("w.start", "w.window")))
+    single = full.where("copies = 1").join(_repeated(full, "window"), "window", "left_semi")
+    return single.groupBy("text_hash").agg(F.collect_set("start").alias("starts"))
 
 
-def _cut(text: Column, starts: Column, length: int) -> Column:
-    """``n_words``, ``n_removed`` and ``kept``, the words outside the windows at ``starts``, joined by one space."""
+def _cut(text: Column, starts: Column, copied: Column, length: int) -> Column:
+    """``n_words``, ``n_removed`` and ``kept``, the words outside the windows at ``starts``, joined by one space.
+
+    Of a ``copied`` text of ``length`` words or more, nothing stays.
+    """
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
-    def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, places in batches:
+    def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
             rows, size = [], 0
-            for text, at in zip(texts, places):
+            for text, at, is_copied in zip(*batch):
                 words = text.encode("utf-8", "replace").split()
                 n_words = len(words)
-                if at is not None and len(at):
+                if is_copied and n_words >= length:
+                    words = []
+                elif at is not None and len(at):
                     depth = np.zeros(n_words + 1, np.int64)
                     depth[at] += 1
                     depth[np.asarray(at) + length] -= 1
@@ -149,7 +158,7 @@ def _cut(text: Column, starts: Column, length: int) -> Column:
             if rows:
                 yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return cut(F.coalesce(text, F.lit("")), starts)
+    return cut(F.coalesce(text, F.lit("")), starts, copied)
 
 
 def cut_repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:
@@ -162,6 +171,9 @@ def cut_repeated_passages(documents: DataFrame, length: int = 35) -> DataFrame:
     columns are left out.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = repeated_starts(texts, length).withColumnRenamed("text_hash", "its_hash")
+    starts = repeated_starts(texts, length)
+    copied = texts.groupBy("text_hash").agg(F.count("*").alias("copies")).where("copies > 1").select("text_hash", F.lit(True).alias("copied"))
+    found = starts.join(copied, "text_hash", "full").withColumnRenamed("text_hash", "its_hash")
     joined = texts.join(found, texts["text_hash"] == found["its_hash"], "left")
-    return joined.select("doc_id", _cut(F.col("text"), F.col("starts"), length).alias("_cut")).select("doc_id", "_cut.n_words", "_cut.n_removed", "_cut.kept")
+    cut = _cut(F.col("text"), F.col("starts"), F.coalesce("copied", F.lit(False)), length)
+    return joined.select("doc_id", cut.alias("_cut")).select("doc_id", "_cut.n_words", "_cut.n_removed", "_cut.kept")
