@@ -17,6 +17,7 @@ from eventlake.operators.rollups import category_totals
 from eventlake.plans.silver import validate_silver
 from eventlake.schemas import GOLD, SILVER
 from eventlake.sources.tables import overwrite_table, read_part_files, read_table
+from eventlake.streaming.relocation import is_moved
 
 log = logging.getLogger(__name__)
 
@@ -52,11 +53,13 @@ def gold_gate(spark: SparkSession, gold_path: str, raise_on_failure: bool = True
 
 
 def committed_silver(spark: SparkSession, silver_path: str) -> DataFrame:
-    """The committed rows of silver; an error when there are none but part files hold some.
+    """The committed rows of silver; an error when some of them can't be read.
 
     That is a sink folder that was moved: its commit log names files at the old
-    place, and gold built from it would be empty.
+    place, and gold built from it would lack their rows.
     """
+    if is_moved(spark, silver_path):
+        raise RuntimeError(f"the commit log of {silver_path} names files elsewhere; was the folder moved? relocate it first")
     silver = read_table(spark, silver_path, SILVER)
     if silver.isEmpty() and not read_part_files(spark, silver_path, SILVER).isEmpty():
         raise RuntimeError(f"{silver_path} holds part files but no committed rows can be read; was the folder moved?")

@@ -78,3 +78,18 @@ QUALITY_REPORT = T.StructType(
         T.StructField("success", T.BooleanType()),
     ]
 )
+
+VISIT = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("started", T.TimestampType()),
+        T.StructField("ended", T.TimestampType()),
+        *[T.StructField(name, T.LongType()) for name in ("events", "views", "carts", "removals", "purchases")],
+    ]
+)
+
+# A topic record that was set aside, as it was sent, and why.
+QUARANTINED = T.StructType(
+    [field for name in ("partition", "offset", "timestamp", "value") for field in TOPIC_RECORD.fields if field.name == name]
+    + [T.StructField("reason", T.StringType())]
+)

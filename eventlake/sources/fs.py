@@ -40,6 +40,49 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file, such as a log of file names."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def first_lines(spark: SparkSession, path: str, count: int) -> list[str]:
+    """The first lines of a text file that may be long."""
+    fs, p = _fs_and_path(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        lines = [reader.readLine() for _ in range(count)]
+        return [line for line in lines if line]
+    finally:
+        reader.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file; an error if there is one at ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def path_of(spark: SparkSession, path: str) -> str:
+    """A path without its scheme and host, from the root of its file system."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toUri().getPath()
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toUri().toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries in ``folder``; empty when it does not exist."""
     fs, p = _fs_and_path(spark, folder)

@@ -150,9 +150,14 @@ def start_ingestion(
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
+    traced: bool = False,
 ) -> Ingestion:
-    """Decode the record stream once and start the bronze and silver queries on it."""
-    events = decoded_events(records)
+    """Decode the record stream once and start the bronze and silver queries on it.
+
+    With ``traced``, bronze also stores each record's ``partition`` and ``offset``, so
+    that a replay can tell which records it holds.
+    """
+    events = decode_records(records, keep=("partition", "offset")) if traced else decoded_events(records)
     bronze = start_bronze(events, layout, trigger)
     silver = start_silver(events, layout, trigger, window, watermark, state_partitions=state_partitions)
     return Ingestion(bronze, silver)
@@ -165,12 +170,13 @@ def ingest(
     window: str = WINDOW_DURATION,
     watermark: str = WATERMARK_DELAY,
     state_partitions: int | None = None,
+    traced: bool = False,
 ) -> Ingestion:
     """One bounded ingestion run: process what the source holds now, then stop.
 
     Repeating it on the same layout picks up only new records.
     """
-    job = start_ingestion(records, layout, trigger, window, watermark, state_partitions)
+    job = start_ingestion(records, layout, trigger, window, watermark, state_partitions, traced)
     job.wait_until_caught_up()
     return job
 

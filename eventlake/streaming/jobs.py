@@ -18,12 +18,15 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.functions.codec import decode_lines, decode_records
 from eventlake.layout import Layout
 from eventlake.operators.reconcile import bronze_silver_accounting
-from eventlake.schemas import EVENT, SILVER
+from eventlake.plans.gold import refresh_gold
+from eventlake.schemas import EVENT, QUARANTINED, SILVER, VISIT
 from eventlake.session import run_dir
 from eventlake.sources.fs import is_dir
 from eventlake.sources.tables import read_table
 from eventlake.sources.topic import read_event_lines, read_topic_archive
+from eventlake.streaming.quarantine import start_quarantined_ingestion
 from eventlake.streaming.sinks import append_stream
+from eventlake.streaming.visits import start_visits
 from eventlake.streaming.ingestion import (
     decoded_events,
     distinct_silver_rollup,
@@ -111,6 +114,21 @@ def ingest_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_silver_accounting(read_table(spark, layout.bronze, EVENT), read_table(spark, layout.silver, SILVER))
 
 
+def session_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finished visits from the topic: what each session did until it was silent for 30 minutes."""
+    layout = Layout(run_dir(spark, "session-visits"))
+    _finish(start_visits(decoded_events(archive_stream(spark, tables_dir)), layout, "available_now"))
+    return read_table(spark, layout.visits, VISIT)
+
+
+def quarantined_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records that would spoil silver, set aside while bronze, silver and gold are made from the topic."""
+    layout = Layout(run_dir(spark, "quarantined-ingest"))
+    start_quarantined_ingestion(archive_stream(spark, tables_dir), layout, "available_now").wait_until_caught_up()
+    refresh_gold(spark, layout.silver, layout.gold)
+    return read_table(spark, layout.quarantine, QUARANTINED)
+
+
 def watermark_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The greatest decoded event time and the watermark silver reached, after the whole topic."""
     layout = Layout(run_dir(spark, "watermark"))

@@ -129,3 +129,40 @@ def streaming_silver(deliveries) -> dict:
     if mark is None:
         return {}
     return rollup(kept, keep=lambda start: start + WINDOW <= mark)
+
+
+SILENCE = timedelta(minutes=30)
+KINDS = ("view", "cart", "remove_from_cart", "purchase")
+
+
+def finished_visits(events) -> list[tuple]:
+    """Visits over by the watermark of one delivery: a silence of more than 30 minutes parts two."""
+    mark, sessions = watermark(events), defaultdict(list)
+    for e in events:
+        if e["event_time"] is not None:
+            sessions[e["session_id"]].append((e["event_time"], e["event_type"]))
+    visits = []
+    for session, done in sessions.items():
+        done.sort(key=lambda item: item[0])
+        parts = [[done[0]]]
+        for item in done[1:]:
+            if item[0] - parts[-1][-1][0] > SILENCE:
+                parts.append([])
+            parts[-1].append(item)
+        visits += [
+            (session, part[0][0], part[-1][0], len(part), *[sum(kind == wanted for _, kind in part) for wanted in KINDS])
+            for part in parts
+            if part[-1][0] + SILENCE <= mark
+        ]
+    return visits
+
+
+def quarantine_reason(event, sent) -> str | None:
+    """Why a record sent at ``sent`` is set aside."""
+    if all(event[name] is None for name in FIELDS):
+        return "undecoded"
+    if event["event_time"] is None:
+        return "no_event_time"
+    if event["event_time"] > sent + timedelta(minutes=1):
+        return "clock_ahead"
+    return "no_category" if event["category"] is None else None
