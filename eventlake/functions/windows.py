@@ -45,6 +45,13 @@ def window_end(event_time: Column | str = "event_time", duration: str = WINDOW_D
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(size)) + F.lit(size))
 
 
+def utc_date(time: Column | str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    day = _UNIT_MICROS["day"]
+    micros = F.unix_micros(F.col(time) if isinstance(time, str) else time)
+    return F.date_from_unix_date(((micros - F.pmod(micros, F.lit(day))) / day).cast("int"))
+
+
 def interval(duration: str) -> Column:
     """A day-time interval literal such as ``10 minutes``."""
     return F.expr(f"INTERVAL {duration}")

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventlake.functions.windows import utc_date
+from eventlake.operators.cleaning import drop_retried_copies
 from eventlake.schemas import EVENT_FIELDS
 
 
@@ -125,3 +127,45 @@ def retried_delivery_report(records: DataFrame) -> DataFrame:
         F.sum(repeats).alias("repeated_records"),
         F.max(delay).alias("max_repeat_delay_ms"),
     )
+
+
+def uncovered_time(windows: DataFrame) -> DataFrame:
+    """``gap_start`` and ``gap_end`` of each stretch that no ``[start, end)`` of ``windows`` covers, between the first and the last.
+
+    How far earlier windows reach is found in two steps, so no task sorts all of them: inside
+    each day, and over the days' greatest ends, a row a day. Windows that are null or
+    empty are left out.
+    """
+    spans = windows.select(F.col("window.start").alias("start"), F.col("window.end").alias("end")).where("start < end")
+    spans = spans.groupBy("start").agg(F.max("end").alias("end")).withColumn("day", utc_date("start"))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = spans.groupBy("day").agg(F.max("end").alias("reach"))
+    days = days.select("day", F.max("reach").over(before.orderBy("day")).alias("earlier"))
+    same_day = F.max("end").over(before.partitionBy("day").orderBy("start"))
+    reached = spans.withColumn("reach", same_day).join(days, "day")
+    gaps = reached.select(F.greatest("reach", "earlier").alias("gap_start"), F.col("start").alias("gap_end"))
+    return gaps.where("gap_start < gap_end")
+
+
+def daily_sales(events: DataFrame) -> DataFrame:
+    """Per UTC day and category, and per day over all of them: visitors, buyers, purchases and revenue.
+
+    Retried copies count once. A first step leaves a row for each user, day and
+    category, so the distinct users are counted over few rows. Prices that are
+    null or NaN add nothing to the revenue.
+    """
+    bought = F.coalesce(F.col("event_type") == "purchase", F.lit(False))
+    paid = F.when(bought & ~F.isnan("price"), F.col("price"))
+    per_user = (
+        drop_retried_copies(events)
+        .groupBy(utc_date("event_time").alias("day"), "category", "user_id")
+        .agg(F.count_if(bought).alias("purchases"), F.sum(paid).alias("revenue"))
+    )
+    day, category = F.col("day"), F.col("category")
+    return per_user.groupingSets([[day, category], [day]], day, category).agg(
+        (F.grouping("category") == 1).alias("all_categories"),
+        F.count_distinct("user_id").alias("visitors"),
+        F.count_distinct(F.when(F.col("purchases") > 0, F.col("user_id"))).alias("buyers"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )

@@ -90,9 +90,13 @@ class GoldRefresh:
 
 def refresh_gold(spark: SparkSession, silver_path: str, gold_path: str, raise_on_gate_failure: bool = True) -> GoldRefresh:
     """Write gold, report rows written, then gate the written table."""
-    written = write_gold(spark, silver_path, gold_path)
+    return finish_refresh(spark, gold_path, raise_on_gate_failure, write_gold(spark, silver_path, gold_path))
+
+
+def finish_refresh(spark: SparkSession, gold_path: str, raise_on_gate_failure: bool, written: int | None = None) -> GoldRefresh:
+    """Gate the gold table that was just written."""
     rows = gold_gate(spark, gold_path, raise_on_failure=False)
-    result = GoldRefresh(written, rows)
+    result = GoldRefresh({row["rule"]: row["observed"] for row in rows}["row_count"] if written is None else written, rows)
     try:
         enforce_gold_gate(rows)
     except quality.QualityCheckError as error:

@@ -18,6 +18,7 @@ from eventlake.operators.cleaning import category_spellings, collapse_replayed_r
 from eventlake.operators.quality import QualityCheckError, at_least, not_null, row_count, validate
 from eventlake.operators.reconcile import bronze_gold_reconciliation as reconcile_bronze_gold
 from eventlake.operators.rollups import closed_window_rollup, window_rollup
+from eventlake.plans.compaction import write_by_day
 from eventlake.plans.gold import gold_gate_report, refresh_gold, refresh_gold_if_valid, write_gold
 from eventlake.plans.silver import backfill_silver, silver_report
 from eventlake.schemas import EVENT, GOLD, SILVER, TOPIC_RECORD
@@ -95,6 +96,21 @@ def category_spellings_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return category_spellings(read_bronze(spark, tables_dir))
 
 
+def bronze_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze rewritten into one folder per event day, read back."""
+    return write_by_day(read_bronze(spark, tables_dir), f"{run_dir(spark, 'bronze-by-day')}/bronze")
+
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors, buyers, purchases and revenue per day and category, with a total for each day."""
+    return reports.daily_sales(read_bronze(spark, tables_dir))
+
+
+def silver_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of time for which silver holds no window: ingestion outages to backfill."""
+    return reports.uncovered_time(read_silver(spark, tables_dir))
+
+
 # Quality
 
 

@@ -30,6 +30,9 @@ STATEMENTS = {
     "category_spellings_report": "category_spellings.sql",
     "top_users": "heaviest_users.sql",
     "retried_deliveries": "repeated_payloads_by_partition.sql",
+    "bronze_by_day": "bronze_with_dates.sql",
+    "daily_sales": "sales_by_day_and_category.sql",
+    "silver_gaps": "silver_uncovered_time.sql",
     "session_funnel": "sessions_by_window_and_category.sql",
 }
 
