@@ -55,7 +55,8 @@ def _covered(spans: Column) -> Column:
 def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10, broadcast_windows: int = 2_000_000) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit`` (words under a hit) and ``items``.
 
-    ``items`` are the sorted ids, as text, of the items that share a window with it.
+    ``items`` are the sorted ids, as text, of the items that share a window with it; the
+    windows of items without an id count as hits too.
     The windows are broadcast up to ``broadcast_windows`` of them; beyond that the
     same join shuffles. Null texts have no words. Repeated rows each have their row.
     """
@@ -73,12 +74,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = 10,
         start = F.col("place") - (1 if size == length else 0)
         placed = worded.select("*", F.posexplode(hashes).alias("place", "hash")).withColumn("start", start)
         same = (F.col("hash") == windows["window_hash"]) & (F.slice("words", F.greatest(F.col("start") + 1, F.lit(1)), size) == windows["window"])
-        return placed.join(windows, same, "left").where("start < 0 OR item_id IS NOT NULL").select(
+        return placed.join(windows, same, "left").where("start < 0 OR window_hash IS NOT NULL").select(
             "doc_id",
             "text_hash",
             F.size("words").cast("long").alias("n_words"),
             (F.col("start") < 0).alias("is_row"),
-            F.when(F.col("item_id").isNotNull(), F.struct("start", F.lit(size).alias("length"))).alias("span"),
+            F.when(F.col("window_hash").isNotNull(), F.struct("start", F.lit(size).alias("length"))).alias("span"),
             F.col("item_id").cast("string").alias("item"),
         )
 

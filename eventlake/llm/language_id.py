@@ -1,7 +1,8 @@
 """Language identification with a bitmask filter of character n-grams.
 
 The filter is a Bloom filter cut into bits by language: each slot holds a mask
-with one bit per language, and an n-gram sets its language's bit in a few slots.
+with one bit per language (in several numbers where there are more than 62), and an
+n-gram sets its language's bit in a few slots.
 The AND of an n-gram's slots gives all languages that hold it, in one lookup. A
 text's n-grams are counted per language; each count is corrected for the hits
 that the filter's filled slots give by chance, and the largest one decides.
@@ -18,10 +19,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventlake.llm.chunk_table import in_slices
 from eventlake.llm.stored import stored
 
 UNKNOWN = "und"
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
+_BITS = 62  # languages in one number of a mask
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -38,17 +41,20 @@ def gram_slots(text: str, length: int, slot_bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """The slots' masks and, per language, its name and the share of its bits that are set."""
+    """The languages, and the slots' masks: a row for each 62 languages, a column for each slot."""
 
     languages: tuple[str, ...]
     masks: np.ndarray
     length: int
     slot_bits: int
 
+    def _counts(self, masks: np.ndarray) -> np.ndarray:
+        """How many columns of ``masks`` hold each language."""
+        return np.array([np.count_nonzero(masks[k // _BITS] >> (k % _BITS) & 1) for k in range(len(self.languages))])
+
     def chance(self) -> np.ndarray:
         """Per language, how often an n-gram that it lacks passes all slots."""
-        filled = np.array([np.count_nonzero(self.masks >> k & 1) for k in range(len(self.languages))]) / len(self.masks)
-        return filled ** len(_FACTORS)
+        return (self._counts(self.masks) / self.masks.shape[1]) ** len(_FACTORS)
 
     def predict(self, text: str, chance: np.ndarray) -> tuple[str, float]:
         """The language and the share of the text's n-grams that it holds."""
@@ -56,51 +62,50 @@ class LanguageFilter:
             return UNKNOWN, 0.0
         slots = gram_slots(text, self.length, self.slot_bits)
         total = slots.shape[1]
-        holders = np.bitwise_and.reduce(self.masks[slots], axis=0)
-        hits = np.array([np.count_nonzero(holders >> k & 1) for k in range(len(self.languages))])
-        share = (hits / total - chance) / np.maximum(1 - chance, 1e-9)
-        best = int(np.argmax(share))
+        holders = np.bitwise_and.reduce(self.masks[:, slots], axis=1)
+        share = (self._counts(holders) / total - chance) / np.maximum(1 - chance, 1e-9)
+        best = int(np.argmax(share))  # at a tie, the first name
         return self.languages[best], float(min(1.0, max(0.0, share[best])))
 
 
 def learn_filter(labelled: DataFrame, length: int = 4, slot_bits: int = 20, sample_rows: int = 20_000, min_rows: int = 3) -> LanguageFilter:
     """Fit the filter to rows of ``text`` and ``lang``.
 
-    At most ``sample_rows`` rows take part, those whose text has the smallest hash.
-    A slot takes a language's bit when ``min_rows`` of its texts set it (fewer when
-    the language has few texts), so stray n-grams in a text stay out. Per language
+    At most ``sample_rows`` distinct texts take part, those with the smallest hash; copies
+    count once. A slot takes a language's bit when ``min_rows`` of its texts set it (fewer
+    when the language has few texts), so stray n-grams in a text stay out. Per language
     and slot one number is kept: at most ``2 ** slot_bits`` masks reach the driver.
-    Rows with a null text or language are left out; at most 62 languages fit a mask.
+    Rows with a null text or language are left out.
     """
-    sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    sample = stored(sample.orderBy(F.xxhash64("text"), "lang").limit(sample_rows), "language-sample")
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(F.xxhash64("text").alias("hash"), "text", "lang")
+    # The hashes alone are sorted; the texts are then read where they lie.
+    last = known.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    sample = stored(known.where(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash", "lang"]), "language-sample")
 
     @F.pandas_udf("array<int>")
-    def slots(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(gram_slots(t, length, slot_bits)).astype(np.int32))
+    def slots(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            for part in in_slices(texts.tolist(), 1_000_000):
+                yield pd.Series([np.unique(gram_slots(t, length, slot_bits)).astype(np.int32) for t in part])
 
     counts = {row["lang"]: row["n"] for row in sample.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = tuple(sorted(counts))
-    if len(languages) > 62:
-        raise ValueError(f"{len(languages)} languages do not fit a mask of 62 bits")
-    masks = np.zeros(1 << slot_bits, np.int64)
+    masks = np.zeros((len(languages) // _BITS + 1, 1 << slot_bits), np.int64)
     if not languages:
         return LanguageFilter(languages, masks, length, slot_bits)
-    bit = F.lit(0).cast("long")
-    needed = F.lit(min_rows)
-    for k, lang in enumerate(languages):
-        bit = F.when(F.col("lang") == lang, F.lit(1 << k)).otherwise(bit)
-        needed = F.when(F.col("lang") == lang, F.lit(min(min_rows, 1 + counts[lang] // 10))).otherwise(needed)
+    rows = [(lang, k // _BITS, 1 << (k % _BITS), min(min_rows, 1 + counts[lang] // 10)) for k, lang in enumerate(languages)]
+    places = sample.sparkSession.createDataFrame(rows, "lang string, row int, bit long, needed long")
     filled = (
         sample.select("lang", F.explode(slots("text")).alias("slot"))
         .groupBy("lang", "slot")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= needed)
-        .groupBy("slot")
-        .agg(F.sum(bit).alias("mask"))
+        .join(F.broadcast(places), "lang")  # a row for each language
+        .where("n >= needed")
+        .groupBy("row", "slot")
+        .agg(F.sum("bit").alias("mask"))
         .toPandas()
     )
-    masks[filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64)
+    masks[filled["row"].to_numpy(np.int64), filled["slot"].to_numpy(np.int64)] = filled["mask"].to_numpy(np.int64)
     return LanguageFilter(languages, masks, length, slot_bits)
 
 

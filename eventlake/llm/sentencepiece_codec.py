@@ -36,7 +36,7 @@ class MarkedWordCodec:
         probe = " a  b "
         # A marker at the end of a text is a word of its own, which encode("") would not show.
         self._last_marker = encode("a ")[len(encode("a")) :]
-        self.table = ChunkTable(self._segment)
+        self.table = ChunkTable(self._segment, limit=250_000)  # about 50 MB
         if list(self.encode([probe])[0]) != encode(probe):
             raise ValueError("the model changes whitespace before it segments; encode whole texts instead")
 
@@ -64,8 +64,9 @@ def piece_ids(text: Column, model_file: str) -> Column:
     def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(model_file)
         for texts in batches:
-            ids = [run for part in in_slices(texts.tolist()) for run in codec.encode(part)]
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(run) for run in ids]})
+            for part in in_slices(texts.tolist()):
+                ids = codec.encode(part)
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(run) for run in ids]})
 
     return encode_and_decode(F.coalesce(text, F.lit("")))
 

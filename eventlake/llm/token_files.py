@@ -156,7 +156,8 @@ class WordTokenizer:
         split = []
         for chunk in chunks:
             core = chunk.rstrip(".,")
-            core = core if core[-1:].isalpha() else chunk
+            # Lower-cased, a letter may end in a mark, which joins what follows.
+            core = core if core[-1:].lower()[-1:].isalpha() else chunk
             lower = core.lower() if core.isascii() else core
             # The strings of special tokens count only as they are written, so a word that has one in any case stays whole.
             split.append((chunk, "") if any(s in lower for s in self._special) else (lower, chunk[len(core) :]))

@@ -34,7 +34,7 @@ def test_strings_of_special_tokens_get_the_library_s_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
     # Made up for the test.
-    texts = ["end <|endoftext|> next", "End<|endoftext|>Next, <|startoftext|>.", "<|EndOfText|> <|ENDOFTEXT|>so.", "<|endoftext|>\n<|endoftext|>"]
+    texts = ["end <|endoftext|> next", "End<|endoftext|>Next, <|startoftext|>.", "<|EndOfText|> <|ENDOFTEXT|>so.", "<|endoftext|>\n<|endoftext|>", "İ, Aİ. ß, ŉ."]
     for text, ids in zip(texts, token_files.WordTokenizer(path).encode(texts), strict=True):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids, text
 
@@ -110,3 +110,19 @@ def test_warc_round_trip_in_chunks(spark):
     assert last == {1: ("response", None, 7), 3: ("revisit", 1, 7), 2: ("response", None, 0), 5: ("revisit", 2, 0), 4: ("response", None, 5000), None: ("response", None, 3)}
     parts = sorted((r["chunk_no"], bytes(r["data"])) for r in chunks if r["page_id"] == 4)
     assert len(parts) == 5 and b"".join(data for _, data in parts) == b"x" * 5000
+
+
+def test_more_languages_than_one_mask_holds(spark, documents):
+    # Made-up languages, each with words of its own.
+    texts = {f"l{k:02}": " ".join(f"{chr(97 + k % 26) * 3}{chr(97 + k // 26) * 3}{end}" for end in ("um", "or", "et", "is")) for k in range(70)}
+    model = language_id.learn_filter(spark.createDataFrame(list(texts.items()), "lang string, text string"))
+    found = language_id.identify_languages(documents(*texts.values()), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == list(texts)
+
+
+def test_passages_of_items_without_an_id_count_as_hits(spark, documents):
+    passage = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([(None, passage), ("a", "ten eleven")], "item_id string, text string")
+    for limit in (0, 1000):
+        rows = decontamination.find_passages(documents(f"so {passage} eleven"), benchmark, broadcast_windows=limit).collect()
+        assert [(r["n_hit"], r["items"]) for r in rows] == [(11, ["a"])]
