@@ -7,6 +7,9 @@ failure through the exit status, so a scheduler can retry or alert on it:
                       (until stopped, or until caught up with ``--available-now``);
 * ``ingest-files``    stream a folder of JSON-lines files into bronze;
 * ``replay``          rebuild bronze and silver after the checkpoints were reset;
+* ``resume``          go on after lost checkpoints with a topic that dropped its oldest records;
+* ``relocate``        put the logs of a lake in order after its folders were moved;
+* ``repair-silver``   correct silver from bronze, for events that came late;
 * ``gold-refresh``    write gold from silver, then gate it (exit 1 when the gate fails);
 * ``gold-gate``       gate an existing gold table;
 * ``validate-silver`` run the four silver rules (exit 1 when one fails);
@@ -71,6 +74,7 @@ def run(argv: list[str] | None = None) -> int:
     ingest.add_argument("--pattern", default=None, help="file name pattern inside the archive folder")
     ingest.add_argument("--available-now", action="store_true", help="stop once caught up")
     ingest.add_argument("--trigger-interval", default=None, help="micro-batch interval such as '1 minute'")
+    ingest.add_argument("--traced", action="store_true", help="store each record's partition and offset in bronze")
     ingest.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new silver checkpoint")
     ingest.add_argument(
         "--option", action="append", metavar="KEY=VALUE",
@@ -81,14 +85,24 @@ def run(argv: list[str] | None = None) -> int:
     files.add_argument("--root", required=True)
     files.add_argument("--landing", required=True)
 
-    replay = jobs.add_parser("replay", help="rebuild bronze and silver after a checkpoint reset")
-    replay.add_argument("--root", required=True)
-    replay_source = replay.add_mutually_exclusive_group(required=True)
-    replay_source.add_argument("--bootstrap-servers")
-    replay_source.add_argument("--archive")
-    replay.add_argument("--topic", default="clickstream-events")
-    replay.add_argument("--pattern", default=None)
-    replay.add_argument("--state-partitions", type=int, default=None, help="state partitions of the new silver checkpoint")
+    for name, text in (
+        ("replay", "rebuild bronze and silver after a checkpoint reset"),
+        ("resume", "keep history after lost checkpoints, and ingest what it lacks"),
+    ):
+        replay = jobs.add_parser(name, help=text)
+        replay.add_argument("--root", required=True)
+        replay_source = replay.add_mutually_exclusive_group(required=True)
+        replay_source.add_argument("--bootstrap-servers")
+        replay_source.add_argument("--archive")
+        replay.add_argument("--topic", default="clickstream-events")
+        replay.add_argument("--pattern", default=None)
+        replay.add_argument("--state-partitions", type=int, default=None, help="state partitions of the new silver checkpoint")
+
+    relocate = jobs.add_parser("relocate", help="put a moved lake's logs in order")
+    relocate.add_argument("--root", required=True, help="where the lake is now")
+    relocate.add_argument("--moved-from", required=True, help="the root it had before")
+    repair = jobs.add_parser("repair-silver", help="correct silver from bronze")
+    repair.add_argument("--root", required=True)
 
     for name in ("gold-refresh", "validated-gold"):
         job = jobs.add_parser(name)
@@ -131,7 +145,7 @@ def _dispatch(spark, args) -> int:
         if args.trigger_interval and not args.available_now:
             trigger = {"processingTime": args.trigger_interval}
         job = start_ingestion(
-            _records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions
+            _records(spark, args), Layout(args.root), trigger, state_partitions=args.state_partitions, traced=args.traced
         )
         if args.available_now:
             job.wait_until_caught_up()
@@ -152,6 +166,21 @@ def _dispatch(spark, args) -> int:
         for folder, kept in result.kept.items():
             print(f"kept {folder} as {kept}")
         return 0
+    if args.job == "resume":
+        from eventlake.streaming.replay import resume_with_history
+
+        resume_with_history(spark, _records(spark, args), Layout(args.root), args.state_partitions)
+        return 0
+    if args.job == "relocate":
+        from eventlake.streaming.relocation import relocate_lake
+
+        relocate_lake(spark, Layout(args.root), args.moved_from)
+        return 0
+    if args.job == "repair-silver":
+        from eventlake.plans.repair import repair_silver
+
+        print(f"silver repaired: {repair_silver(spark, Layout(args.root)).count()} rows corrected")
+        return 0
     if args.job == "gold-refresh":
         result = gold.refresh_gold(spark, args.silver, args.gold, raise_on_gate_failure=False)
         print(f"gold refreshed: {result.rows_written} rows written")

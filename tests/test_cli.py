@@ -70,3 +70,18 @@ def test_ingest_passes_source_options(spark, scratch):
     args = ["ingest", "--root", scratch, "--archive", data_dir("sf0.001"), "--pattern", "click_messages*.parquet"]
     assert run([*args, "--available-now", "--option", "maxFilesPerTrigger=1"]) == 0
     assert spark.read.parquet(f"{scratch}/data/bronze/events").count() == 1060
+
+
+def test_a_moved_lake_is_put_in_order_repaired_and_resumed(spark, scratch, capsys):
+    from conftest import data_dir
+    from eventlake.sources import fs
+
+    archive = ["--archive", data_dir("sf0.001"), "--pattern", "click_messages*.parquet"]
+    assert run(["ingest", "--root", f"{scratch}/old", *archive, "--available-now", "--traced"]) == 0
+    fs.rename(spark, f"{scratch}/old", f"{scratch}/new")
+    assert run(["relocate", "--root", f"{scratch}/new", "--moved-from", f"{scratch}/old"]) == 0
+    assert run(["repair-silver", "--root", f"{scratch}/new"]) == 0
+    assert "silver repaired: 0 rows corrected" in capsys.readouterr().out
+    fs.delete_own(spark, f"{scratch}/new/checkpoints")
+    assert run(["resume", "--root", f"{scratch}/new", *archive]) == 0
+    assert spark.read.parquet(f"{scratch}/new/data/bronze/events").count() == 0  # history holds every record
