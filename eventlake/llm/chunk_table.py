@@ -8,6 +8,7 @@ is then the ids of its chunks, gathered by position.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
@@ -34,7 +35,7 @@ class ChunkTable:
         first = len(self._row)
         self._row.update(zip(chunks, range(first, first + len(chunks))))
         lengths = np.fromiter(map(len, runs), np.int64, len(runs))
-        self._ids = np.concatenate([self._ids, np.fromiter((i for run in runs for i in run), np.int32)])
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(runs), np.int32)])
         self._start = np.concatenate([self._start, self._start[-1] + np.cumsum(lengths)])
 
     def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -42,7 +43,7 @@ class ChunkTable:
         if len(self._row) > self._limit:
             self._clear()
         known = self._row
-        missing = list(dict.fromkeys(c for chunks in texts for c in chunks if c not in known))
+        missing = list(set().union(*texts).difference(known))
         if missing:
             self._add(missing)
         return [self._gather(np.fromiter(map(known.__getitem__, chunks), np.int64, len(chunks))) for chunks in texts]

@@ -17,6 +17,7 @@ all little-endian.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -143,7 +144,8 @@ class WordTokenizer:
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.bits = max(vocabulary.values()).bit_length()
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -152,6 +154,7 @@ class WordTokenizer:
         self.table = ChunkTable(self._segment)
 
     def _segment(self, chunks: list[str]) -> list[list[int]]:
+        has_special = self._special.search
         # Full stops and commas after a letter are words of their own, so "so," is "so" and ",".
         split = []
         for chunk in chunks:
@@ -160,7 +163,7 @@ class WordTokenizer:
             core = core if core[-1:].lower()[-1:].isalpha() else chunk
             lower = core.lower() if core.isascii() else core
             # The strings of special tokens count only as they are written, so a word that has one in any case stays whole.
-            split.append((chunk, "") if any(s in lower for s in self._special) else (lower, chunk[len(core) :]))
+            split.append((chunk, "") if has_special(lower) else (lower, chunk[len(core) :]))
         runs = self._words(list(dict.fromkeys(part for pair in split for part in pair)))
         return [runs[core] + runs[tail] for core, tail in split]
 
