@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.llm.stored import stored
+from eventlake.llm.stored import release, stored
 
 
 def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -14,18 +14,23 @@ def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
     Stars are contracted in turn: first every node links its larger neighbours to
     the least one, then its smaller ones. Long chains halve at each round, so the
     rounds follow the logarithm of their length. Each round is written to the shared
-    folder. A link of a node with itself adds that node as a group of its own.
+    folder in place of the one before; the result is a stored table that the caller
+    may release. A link of a node with itself adds that node as a group of its own.
     """
     edges = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
     state = None
     while True:
-        edges = stored(_contract(_contract(edges, larger=True), larger=False).distinct(), "links")
+        before, edges = edges, stored(_contract(_contract(edges, larger=True), larger=False).distinct(), "links")
+        release(before)
         found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
         if found == state:
             break
         state = found
     roots = edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
-    return roots.unionByName(edges.where("high != low").select(F.col("high").alias("node"), F.col("low").alias("root")))
+    others = edges.where("high != low").select(F.col("high").alias("node"), F.col("low").alias("root"))
+    groups = stored(roots.unionByName(others), "groups")
+    release(edges)
+    return groups
 
 
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:

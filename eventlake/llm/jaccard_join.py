@@ -3,7 +3,7 @@
 A text is the set of its runs of five words. The join splits the sets again and
 again on a token that is sampled from each: sets that share many tokens tend to
 sample the same one and stay together, others part. In a small bucket all sets are
-compared; in any bucket, those like its first member need no other comparison to be
+compared, first by a sketch of 64 bits; in any bucket, those like its first member need no other comparison to be
 in one class with it. Each run splits by other samples, and there are as many runs
 as the wanted recall needs. Samples only propose pairs: a pair counts when its exact
 Jaccard similarity is high enough.
@@ -14,21 +14,23 @@ inside its class, in blocks of bounded size, so all pairs are never listed.
 
 from __future__ import annotations
 
+import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.chunk_table import in_slices
 from eventlake.llm.components import connected_groups
-from eventlake.llm.stored import keep_ids, stored
+from eventlake.llm.stored import keep_ids, release, stored
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
 _MAX_DEPTH = 4  # looks at a bucket that stays crowded
+_SKETCH_BITS = 64
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -94,29 +96,74 @@ def needed_runs(similarity: float, recall: float, max_depth: int) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - stay))
 
 
+def differing_bits(similarity: float, missed: float = 1e-4) -> int:
+    """Bits in which the sketches of sets this similar differ at most, but for a share ``missed`` of them."""
+    flip = (1 - similarity) / 2
+    within, bits = (1 - flip) ** _SKETCH_BITS, 0
+    while within < 1 - missed:
+        bits += 1
+        within += math.comb(_SKETCH_BITS, bits) * flip**bits * (1 - flip) ** (_SKETCH_BITS - bits)
+    return bits
+
+
+def sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """64 bits for each set, each taken from its least token in another random order: 0 for an empty set.
+
+    A bit differs between two sets with half the probability that their least tokens do.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    full = np.flatnonzero(sizes)
+    found = np.zeros(len(sets), np.uint64)
+    if len(full):
+        tokens, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[full]
+        orders = (_mix(np.arange(1, _SKETCH_BITS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        for k, order in enumerate(orders):
+            least = np.minimum.reduceat(tokens * order, starts)
+            found[full] |= _mix(least.astype(np.uint64) + np.uint64(k)) >> np.uint64(63) << np.uint64(k)
+    return found.astype(np.int64)
+
+
 def _text_sets(documents: DataFrame, runs: int, words: int) -> DataFrame:
-    """``doc_id``, ``text_hash``, the shingles as bytes, and the buckets of all runs' first split."""
+    """``doc_id``, ``text_hash``, the number of the text's set, its size and sketch, and the buckets of all runs' first split."""
 
-    @F.pandas_udf("shingles binary, buckets array<long>")
+    @F.pandas_udf("set_id long, size int, sketch long, buckets array<long>")
     def split(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets, buckets = [], []
+            parts = []
             for part in in_slices(texts.tolist()):
-                found = [shingle_set(text, words) for text in part]
-                buckets += first_buckets(found, runs)
-                sets += [s.tobytes() for s in found]
-            yield pd.DataFrame({"shingles": sets, "buckets": buckets})
+                sets = [shingle_set(text, words) for text in part]
+                numbers = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+                found = {"set_id": numbers, "size": list(map(len, sets)), "sketch": sketches(sets), "buckets": first_buckets(sets, runs)}
+                parts.append(pd.DataFrame(found))
+            yield pd.concat(parts) if parts else pd.DataFrame({"set_id": [], "size": [], "sketch": [], "buckets": []})
 
     found = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), split(F.coalesce(documents["text"], F.lit(""))).alias("found"))
     rows = found.select("doc_id", "text_hash", "found.*")
-    return rows.select("*", F.when(F.length("shingles") > 0, F.xxhash64("shingles")).alias("set_id"))
+    return rows.withColumn("set_id", F.when(F.col("size") > 0, F.col("set_id")))
+
 
+def _shingles_of(documents: DataFrame, sets: DataFrame, set_ids: DataFrame, words: int) -> DataFrame:
+    """A stored table of ``set_id`` and ``shingles`` for the given distinct ids, each made from the first text with that set."""
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of set ids whose exact Jaccard similarity is high enough."""
+    @F.pandas_udf("binary")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(text, words).tobytes() for text in texts], dtype=object)
+
+    ids = stored(set_ids, "set-ids")
+    wanted = stored(keep_ids(sets.select("set_id", "row_hash"), "set_id", ids), "set-rows")
+    few = wanted.count() <= 1_000_000
+    texts = documents.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("row_hash"), "text")
+    # Rows that repeat an id and its text are one row here.
+    found = texts.join(F.broadcast(wanted) if few else wanted, "row_hash").select("set_id", shingles("text").alias("shingles"))
+    table = stored(found.dropDuplicates(["set_id"]), "sets")
+    release(ids, wanted)
+    return table
+
+
+def _similar(pairs: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """A stored table of the pairs (a, b) of set ids whose exact Jaccard similarity is high enough."""
     pairs = stored(pairs.distinct(), "set-pairs")
-    members = stored(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "paired-sets")
-    sets = keep_ids(sets, "set_id", members)
+    sets = shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
     one = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a"))
     other = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b"))
 
@@ -129,65 +176,79 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
         return pd.Series(map(test, left, right), dtype=bool)
 
-    sizes = F.least(F.length("set_a"), F.length("set_b")) >= similarity * F.greatest(F.length("set_a"), F.length("set_b")) - 1e-6
-    return stored(pairs.join(one, "a").join(other, "b").where(sizes).where(alike("set_a", "set_b")).select("a", "b"), "set-links")
+    links = stored(pairs.join(one, "a").join(other, "b").where(alike("set_a", "set_b")).select("a", "b"), "set-links")
+    release(pairs, sets)
+    return links
 
 
-def similar_sets(texts: DataFrame, similarity: float, small: int = 50, max_depth: int = _MAX_DEPTH) -> DataFrame:
-    """Links (a, b) that join all similar sets into their classes, directly or through others.
+def similar_sets(
+    sets: DataFrame, shingles_of: Callable[[DataFrame], DataFrame], similarity: float, small: int = 50, max_depth: int = _MAX_DEPTH
+) -> DataFrame:
+    """A stored table with the ``node`` and ``root`` of each set that is similar to another, directly or through others.
 
-    ``texts`` has ``set_id``, ``shingles`` and the ``buckets`` of the first split. In
-    each bucket every set is compared with one of them, the pivot. Sets that the links
-    so far don't join with the pivot are outside: up to ``small`` of them meet all
-    others that they are not joined with. A bucket with more is split twice more and
-    looked at again, ``max_depth`` times at most; what is left then is compared as it is.
+    ``sets`` has ``set_id``, ``size``, ``sketch`` and the ``buckets`` of the first split;
+    ``shingles_of`` makes a table of the shingles of given ids. Only sets whose sizes
+    and sketches allow it are compared. In each bucket every set is compared with one
+    of them, the pivot. Sets that the links so far don't join with the pivot are
+    outside: up to ``small`` of them meet all others that they are not joined with. A
+    bucket with more is split twice more and looked at again, ``max_depth`` times at
+    most; what is left then is compared as it is.
     """
-    rows = texts.select("set_id", F.explode("buckets").alias("bucket")).distinct()
-    links = sets = None
+    allowed = differing_bits(similarity)
+
+    def may_be_similar(other: str) -> Column:
+        sizes = F.least("size", f"{other}_size") >= similarity * F.greatest("size", f"{other}_size") - 1e-6
+        return sizes & (F.bit_count(F.col("sketch").bitwiseXOR(F.col(f"{other}_sketch"))) <= allowed)
+
+    rows = sets.select("set_id", "size", "sketch", F.explode("buckets").alias("bucket"))
+    parts = None
     for depth in range(1, max_depth + 1):
         rows = stored(rows, "buckets")
-        # Pivots differ between buckets, so a class that runs through many of them has a few.
-        pivot = F.min_by("set_id", F.xxhash64("set_id", F.pmod("bucket", F.lit(3))))
-        shared = rows.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+        pivot = [F.min("set_id").alias("pivot"), *(F.min_by(c, "set_id").alias(f"pivot_{c}") for c in ("size", "sketch"))]
+        shared = rows.groupBy("bucket").agg(*pivot, F.max("set_id").alias("last")).where("pivot != last").drop("last")
         met = stored(rows.join(shared, "bucket"), "shared-buckets")
-        if sets is None:  # only sets that met another one take part from here on
-            sets = member_sets(texts, met.select("set_id").distinct())
-        pairs = met.where("set_id != pivot").select(F.least("pivot", "set_id").alias("a"), F.greatest("pivot", "set_id").alias("b"))
-        found = _similar(pairs, sets, similarity)
-        links = found if links is None else links.unionByName(found)
-
-        parts = connected_groups(links, "a", "b")
-        placed = met.join(parts, F.col("set_id") == F.col("node"), "left").withColumn("part", F.coalesce("root", "set_id"))
-        placed = stored(placed.select("bucket", "set_id", "pivot", "part"), "bucket-parts")
-        main = placed.where("set_id = pivot").select("bucket", F.col("part").alias("main"))
-        outside = stored(placed.join(main, "bucket").where("part != main").select("bucket", "set_id", "part"), "outside")
-        crowded = outside.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > small).select("bucket")
-        if depth == max_depth:
-            crowded = crowded.where("false")
-        others = placed.select("bucket", F.col("set_id").alias("other"), F.col("part").alias("other_part"))
-        rest = outside.join(crowded, "bucket", "left_anti").join(others, "bucket").where("part != other_part")
-        rest = rest.select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b"))
-        # The groups found so far stand for the links that made them.
-        links = parts.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(_similar(rest, sets, similarity))
-
-        again = stored(met.join(crowded, "bucket", "left_semi").select("set_id", "bucket"), "crowded-buckets")
-        if again.isEmpty():
+        release(rows)
+        pairs = met.where("set_id != pivot").where(may_be_similar("pivot")).select(F.col("pivot").alias("a"), F.col("set_id").alias("b"))
+        parts = _joined(parts, _similar(pairs, shingles_of, similarity))
+
+        own = parts.select(F.col("node").alias("set_id"), F.col("root").alias("own"))
+        main = parts.select(F.col("node").alias("pivot"), F.col("root").alias("main"))
+        placed = met.join(own, "set_id", "left").join(main, "pivot", "left").select(
+            "bucket", "set_id", "size", "sketch", F.coalesce("own", "set_id").alias("part"), F.coalesce("main", "pivot").alias("main")
+        )
+        placed = stored(placed, "bucket-parts")
+        release(met)
+        outside = placed.where("part != main").drop("main")
+        crowded = outside.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > (small if depth < max_depth else 2**62))
+        crowded = stored(crowded.select("bucket"), "crowded-buckets")
+        others = placed.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "size", "sketch", "part")))
+        rest = outside.join(crowded, "bucket", "left_anti").join(others, "bucket").where("part != other_part").where(may_be_similar("other"))
+        rest = rest.select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
+        parts = _joined(parts, _similar(rest, shingles_of, similarity))
+
+        if crowded.isEmpty():
+            release(placed, crowded)
             break
+        again = stored(placed.join(crowded, "bucket", "left_semi").select("set_id", "size", "sketch", "bucket"), "split-buckets")
+        release(placed, crowded)
 
         @F.pandas_udf("array<long>")
         def onwards(buckets: pd.Series, shingles: pd.Series) -> pd.Series:
             tokens = (np.frombuffer(s, np.uint32).astype(np.uint64) for s in shingles)
             return pd.Series([[end for way in child_paths(b, t) for end in child_paths(way, t)] for b, t in zip(buckets, tokens)])
 
-        moved = again.join(sets, "set_id")
-        rows = moved.select("set_id", F.explode(onwards("bucket", "shingles")).alias("bucket")).distinct()
-    return links
+        shingles = shingles_of(again.select("set_id").distinct())
+        rows = again.join(shingles, "set_id").select("set_id", "size", "sketch", F.explode(onwards("bucket", "shingles")).alias("bucket"))
+    return parts
 
 
-def member_sets(texts: DataFrame, set_ids: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` of the given sets, once each."""
-    found = keep_ids(texts.select("set_id", "shingles"), "set_id", stored(set_ids, "set-ids"))
-    return stored(found.dropDuplicates(["set_id"]), "sets")
+def _joined(parts: DataFrame | None, links: DataFrame) -> DataFrame:
+    """The groups ``parts`` after ``links`` joined some of them; both tables are released."""
+    # The groups found so far stand for the links that made them.
+    known = links if parts is None else links.unionByName(parts.select(F.col("root").alias("a"), F.col("node").alias("b")))
+    groups = connected_groups(known, "a", "b")
+    release(links, *([] if parts is None else [parts]))
+    return groups
 
 
 def _runs_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
@@ -223,14 +284,16 @@ def _shared_tokens(left: list[np.ndarray], right: list[np.ndarray], width: int =
     return counts
 
 
-def count_links(members: DataFrame, similarity: float, block: int = 512) -> DataFrame:
+def count_links(members: DataFrame, shingles: DataFrame, similarity: float, block: int = 2048, block_tokens: int = 1_000_000) -> DataFrame:
     """Per set, the copies of all other sets of its class that are similar to it.
 
-    ``members`` has ``class``, ``set_id``, ``copies`` and ``shingles``. A class is cut
-    into blocks of about ``block`` sets, and each two blocks meet in one step.
+    ``members`` has ``class``, ``set_id``, ``size`` and ``copies``, and ``shingles`` those
+    of each set. A class is cut into blocks of about ``block`` sets or ``block_tokens``
+    shingles, whichever are more blocks, and each two blocks meet in one step.
     """
-    sizes = members.groupBy("class").agg(F.ceil(F.count("*") / block).alias("blocks")).where(F.col("blocks") >= 1)
-    placed = members.join(sizes, "class").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
+    blocks = F.greatest(F.ceil(F.count("*") / block), F.ceil(F.sum("size") / block_tokens))
+    sizes = members.groupBy("class").agg(blocks.alias("blocks"))
+    placed = members.join(sizes, "class").join(shingles, "set_id").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
     tiles = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     tiles = tiles.select("class", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "own", "set_id", "copies", "shingles")
     keys = ["class", "one", "two"]
@@ -263,19 +326,27 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, words: int =
     repeat its id and text are all marked). A null or empty text has no shingles,
     hence no links and a class of its own; null ids come after all others.
     """
-    texts = stored(_text_sets(documents, needed_runs(similarity, recall, _MAX_DEPTH), words), "shingles")
-    some = texts.where("set_id IS NOT NULL")
+    texts = stored(_text_sets(documents, needed_runs(similarity, recall, _MAX_DEPTH), words), "text-sets")
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    copies = some.groupBy("set_id").agg(F.count("*").alias("copies"), F.min(order).alias("first"))
-    groups = stored(connected_groups(similar_sets(some, similarity), "a", "b"), "set-classes")
-    members = groups.join(copies, groups["node"] == copies["set_id"]).select(F.col("root").alias("class"), "set_id", "copies")
-    shingles = member_sets(some, groups.select(F.col("node").alias("set_id")))
-    links = count_links(members.join(shingles, "set_id"), similarity)
+    alike = [F.first(c).alias(c) for c in ("size", "sketch", "buckets")]
+    sets = texts.where("set_id IS NOT NULL").groupBy("set_id").agg(F.count("*").alias("copies"), F.min(order).alias("first"), *alike)
+    sets = stored(sets.withColumn("row_hash", F.xxhash64("first.doc_id", "first.text_hash")), "distinct-sets")
+
+    def shingles_of(set_ids: DataFrame) -> DataFrame:
+        return _shingles_of(documents, sets, set_ids, words)
+
+    groups = similar_sets(sets, shingles_of, similarity)
+    classed = sets.select("set_id", "size", "copies", "first").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = classed.where("root IS NOT NULL").select(F.col("root").alias("class"), "set_id", "size", "copies")
+    shingles = shingles_of(groups.select(F.col("node").alias("set_id")))
+    links = stored(count_links(members, shingles, similarity), "link-counts")
 
-    classed = copies.join(groups, copies["set_id"] == groups["node"], "left").withColumn("class", F.coalesce("root", "set_id"))
+    classed = classed.withColumn("class", F.coalesce("root", "set_id"))
     named = classed.groupBy("class").agg(F.min("first").alias("head"))
     per_set = classed.join(named, "class").join(links, "set_id", "left")
     per_set = per_set.select("set_id", "head", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    per_set = stored(per_set, "set-classes")
+    release(shingles, groups, links, sets)
     found = texts.select("doc_id", "text_hash", "set_id").join(per_set, "set_id", "left")
     alone = F.col("set_id").isNull()
     return found.select(

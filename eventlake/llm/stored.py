@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.session import run_dir
+from eventlake.sources.fs import delete_own
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of the tables that stored() wrote
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -16,7 +21,15 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(frame.sparkSession, name)
     frame.write.option("compression", "zstd").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete what ``stored`` wrote for these tables, once nothing reads them any more."""
+    for table in tables:
+        delete_own(table.sparkSession, _folders.pop(table))
 
 
 def keep_ids(frame: DataFrame, column: str, ids: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
