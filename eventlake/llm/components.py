@@ -17,20 +17,17 @@ def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
     folder in place of the one before; the result is a stored table that the caller
     may release. A link of a node with itself adds that node as a group of its own.
     """
-    edges = stored(links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
-    state = None
+    edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+    groups = state = None
     while True:
-        before, edges = edges, stored(_contract(_contract(edges, larger=True), larger=False).distinct(), "links")
-        release(before)
-        found = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first()
+        contracted = _contract(_contract(edges, larger=True), larger=False).distinct()
+        before, groups = groups, stored(contracted.withColumnsRenamed({"high": "node", "low": "root"}), "groups")
+        if before is not None:
+            release(before)
+        found = groups.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if found == state:
-            break
-        state = found
-    roots = edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
-    others = edges.where("high != low").select(F.col("high").alias("node"), F.col("low").alias("root"))
-    groups = stored(roots.unionByName(others), "groups")
-    release(edges)
-    return groups
+            return groups
+        edges, state = groups.withColumnsRenamed({"node": "high", "root": "low"}), found
 
 
 def _contract(edges: DataFrame, larger: bool) -> DataFrame:

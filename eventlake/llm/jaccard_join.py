@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from eventlake.llm.chunk_table import in_slices
 from eventlake.llm.components import connected_groups
-from eventlake.llm.stored import keep_ids, release, stored
+from eventlake.llm.stored import release, stored
 
 _MULTIPLY = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0x100000001B3)
@@ -149,14 +149,15 @@ def _shingles_of(documents: DataFrame, sets: DataFrame, set_ids: DataFrame, word
     def shingles(texts: pd.Series) -> pd.Series:
         return pd.Series([shingle_set(text, words).tobytes() for text in texts], dtype=object)
 
-    ids = stored(set_ids, "set-ids")
-    wanted = stored(keep_ids(sets.select("set_id", "row_hash"), "set_id", ids), "set-rows")
-    few = wanted.count() <= 1_000_000
+    wanted = stored(sets.select("set_id", "row_hash").join(set_ids, "set_id", "left_semi"), "set-rows")
+    count = wanted.count()
     texts = documents.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("row_hash"), "text")
-    # Rows that repeat an id and its text are one row here.
-    found = texts.join(F.broadcast(wanted) if few else wanted, "row_hash").select("set_id", shingles("text").alias("shingles"))
-    table = stored(found.dropDuplicates(["set_id"]), "sets")
-    release(ids, wanted)
+    found = texts.join(F.broadcast(wanted) if count <= 1_000_000 else wanted, "row_hash")
+    table = stored(found.select("set_id", shingles("text").alias("shingles")), "sets")
+    if table.count() > count:  # rows that repeat an id and its text
+        repeated, table = table, stored(table.dropDuplicates(["set_id"]), "sets")
+        release(repeated)
+    release(wanted)
     return table
 
 
@@ -200,10 +201,9 @@ def similar_sets(
         sizes = F.least("size", f"{other}_size") >= similarity * F.greatest("size", f"{other}_size") - 1e-6
         return sizes & (F.bit_count(F.col("sketch").bitwiseXOR(F.col(f"{other}_sketch"))) <= allowed)
 
-    rows = sets.select("set_id", "size", "sketch", F.explode("buckets").alias("bucket"))
+    rows = stored(sets.select("set_id", "size", "sketch", F.explode("buckets").alias("bucket")), "buckets")
     parts = None
     for depth in range(1, max_depth + 1):
-        rows = stored(rows, "buckets")
         pivot = [F.min("set_id").alias("pivot"), *(F.min_by(c, "set_id").alias(f"pivot_{c}") for c in ("size", "sketch"))]
         shared = rows.groupBy("bucket").agg(*pivot, F.max("set_id").alias("last")).where("pivot != last").drop("last")
         met = stored(rows.join(shared, "bucket"), "shared-buckets")
@@ -238,12 +238,17 @@ def similar_sets(
             return pd.Series([[end for way in child_paths(b, t) for end in child_paths(way, t)] for b, t in zip(buckets, tokens)])
 
         shingles = shingles_of(again.select("set_id").distinct())
-        rows = again.join(shingles, "set_id").select("set_id", "size", "sketch", F.explode(onwards("bucket", "shingles")).alias("bucket"))
+        split = again.join(shingles, "set_id").select("set_id", "size", "sketch", F.explode(onwards("bucket", "shingles")).alias("bucket"))
+        rows = stored(split, "buckets")
+        release(again, shingles)
     return parts
 
 
 def _joined(parts: DataFrame | None, links: DataFrame) -> DataFrame:
-    """The groups ``parts`` after ``links`` joined some of them; both tables are released."""
+    """The groups ``parts`` after ``links`` joined some of them; tables that the result replaces are released."""
+    if parts is not None and links.isEmpty():
+        release(links)
+        return parts
     # The groups found so far stand for the links that made them.
     known = links if parts is None else links.unionByName(parts.select(F.col("root").alias("a"), F.col("node").alias("b")))
     groups = connected_groups(known, "a", "b")
@@ -349,13 +354,16 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, words: int =
     release(shingles, groups, links, sets)
     found = texts.select("doc_id", "text_hash", "set_id").join(per_set, "set_id", "left")
     alone = F.col("set_id").isNull()
-    return found.select(
+    found = found.select(
         "doc_id",
         "text_hash",
         F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         (alone | (F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("text_hash") == F.col("head.text_hash")))).alias("is_first"),
     )
+    found = stored(found, "near-duplicates")
+    release(texts, per_set)
+    return found
 
 
 def keep_one_of_each(documents: DataFrame, similarity: float = 0.8, words: int = 5) -> DataFrame:
