@@ -20,13 +20,14 @@ found about every second time.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.components import connected_groups
-from eventlake.llm.stored import keep_ids, stored
+from eventlake.llm.stored import keep_ids, release, stored
 
 _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
 _UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)(?=[\p{L}\p{N}])"
@@ -108,22 +109,25 @@ def _alike(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
         return (F.abs(one - other) <= allowed) & within
 
     met = pairs.join(one, "a").join(other, "b")
-    return stored(met.where(near("words") | near("line")).select("a", "b"), "line-links")
+    links = stored(met.where(near("words") | near("line")).select("a", "b"), "line-links")
+    release(pairs, members, texts)
+    return links
 
 
-def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth: int = 4) -> DataFrame:
-    """Links (a, b) between the hashes of distinct lines; lines that are alike are linked, directly or through others.
+def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth: int = 4) -> list[DataFrame]:
+    """Stored tables of links (a, b) between the hashes of distinct lines; lines that are alike are linked, directly or through others.
 
     A bucket in which more than ``small`` lines are unlike its first one is split and
     looked at again, ``max_depth`` times at most; what is left then is compared as it is.
     """
     rows = lines.where("first IS NOT NULL").select("line_hash", "first").distinct().select("line_hash", F.inline(_first_buckets("first")))
-    links = None
+    rows, links = stored(rows, "line-buckets"), []
     for depth in range(1, max_depth + 1):
         shared = rows.groupBy("bucket").agg(F.min("line_hash").alias("pivot"), F.max("line_hash").alias("last"))
-        met = stored(rows.join(shared.where("pivot != last").drop("last"), "bucket"), "line-buckets")
+        met = stored(rows.join(shared.where("pivot != last").drop("last"), "bucket"), "shared-line-buckets")
+        release(rows)
         to_pivot = _alike(met.where("line_hash != pivot").select(F.col("pivot").alias("a"), F.col("line_hash").alias("b")), lines, similarity)
-        links = to_pivot if links is None else links.unionByName(to_pivot)
+        links.append(to_pivot)
 
         like = (met["pivot"] == to_pivot["a"]) & (met["line_hash"] == to_pivot["b"])
         unlike = stored(met.where("line_hash != pivot").join(to_pivot, like, "left_anti").select("bucket", "line_hash"), "unlike-lines")
@@ -133,15 +137,18 @@ def near_lines(lines: DataFrame, similarity: float, small: int = 50, max_depth:
         others = met.select("bucket", F.col("line_hash").alias("other"))
         rest = unlike.join(crowded, "bucket", "left_anti").join(others, "bucket").where("line_hash != other")
         rest = rest.select(F.least("line_hash", "other").alias("a"), F.greatest("line_hash", "other").alias("b"))
-        links = links.unionByName(_alike(rest, lines, similarity))
+        links.append(_alike(rest, lines, similarity))
 
         again = stored(met.join(crowded, "bucket", "left_semi").select("line_hash", "bucket", "at"), "crowded-lines")
+        release(met, unlike)
         if again.isEmpty():
+            release(again)
             break
         members = stored(again.select("line_hash").distinct(), "crowded-members")
         texts = keep_ids(lines.select("line_hash", "line"), "line_hash", members).dropDuplicates(["line_hash"])
         ordered = texts.select("line_hash", _ordered_words(_words("line")).alias("ordered"))
-        rows = stored(again.join(ordered, "line_hash").select("line_hash", F.inline(_next_buckets("ordered"))), "split-lines")
+        rows = stored(again.join(ordered, "line_hash").select("line_hash", F.inline(_next_buckets("ordered"))), "line-buckets")
+        release(again, members)
     return links
 
 
@@ -155,7 +162,9 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     """
     lines = stored(corpus_lines(documents, min_words), "lines")
     distinct = lines.groupBy("line_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    groups = connected_groups(near_lines(lines, similarity), "a", "b")
+    links = near_lines(lines, similarity)
+    groups = connected_groups(reduce(DataFrame.unionByName, links), "a", "b")
+    release(*links)
     grouped = distinct.join(groups, F.col("line_hash") == F.col("node"), "left").select(
         "line_hash", F.coalesce("root", "line_hash").alias("line_group"), "first_id", "n"
     )
@@ -166,7 +175,10 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int
     stays = F.when(F.col("doc_id").eqNullSafe(F.col("keeper")), F.array_min("places"))
     per_group = found.groupBy("doc_id", "text_hash", "line_group", "keeper").agg(F.collect_set("place").alias("places"))
     dropped = per_group.select("doc_id", "text_hash", F.filter("places", lambda place: ~place.eqNullSafe(stays)).alias("places"))
-    return dropped.where(F.size("places") > 0).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("places")).alias("dropped"))
+    per_text = dropped.where(F.size("places") > 0).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("places")).alias("dropped"))
+    found = stored(per_text, "dropped-lines")
+    release(lines, groups)
+    return found
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, min_words: int = 5) -> DataFrame:
