@@ -4,6 +4,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
+from eventlake.llm import line_dedup
 from eventlake.llm.components import connected_groups
 from eventlake.llm.jaccard_join import child_paths, first_buckets, keep_one_of_each, near_duplicates, needed_runs
 from eventlake.llm.line_dedup import drop_repeated_lines
@@ -146,6 +147,21 @@ def test_near_copies_meet_in_crowded_buckets(documents):
     assert sum(texts[k] == "" for k in range(150, 300)) >= 145
 
 
+def test_only_lines_that_may_be_alike_are_compared(documents, monkeypatch):
+    rng, compared, compare = random.Random(14), [], line_dedup._alike
+    common = ["internationalisation", "telecommunications"]
+    lines = [" ".join([*common, *prose(rng, n)]) for n in range(20, 400, 20)]
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return compare(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_alike", counted)
+    texts = {r["doc_id"]: r["text"] for r in drop_repeated_lines(documents(*lines, *(line + " ha" for line in lines))).collect()}
+    assert texts == dict(enumerate(lines)) | {k: "" for k in range(len(lines), 2 * len(lines))}
+    assert sum(compared) < 350  # of 703 pairs
+
+
 def test_one_of_many_exact_copies_passes_line_dedup(spark, documents):
     text = "the first line of a copied text\n\nand its second line after a gap"
     cut = corpus_pipeline.cut_repeated_lines(spark, documents(text, text, "", None, text), "")
