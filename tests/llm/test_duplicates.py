@@ -2,9 +2,10 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from eventlake.llm import line_dedup
+from eventlake.llm import jaccard_join, line_dedup
 from eventlake.llm.components import connected_groups
 from eventlake.llm.jaccard_join import child_paths, first_buckets, keep_one_of_each, near_duplicates, needed_runs
 from eventlake.llm.line_dedup import drop_repeated_lines
@@ -162,6 +163,33 @@ def test_only_lines_that_may_be_alike_are_compared(documents, monkeypatch):
     assert sum(compared) < 350  # of 703 pairs
 
 
+def variants(rng, length, edits, copies):
+    """A made-up text in copies with a few words changed each, so that most of them, but not all, are alike."""
+    base, texts = [f"{word}{k}" for k, word in enumerate(prose(rng, length))], []
+    for _ in range(copies):
+        changed = set(rng.sample(range(length), rng.choice(edits)))
+        texts.append(" ".join(f"new{rng.random()}"[:9] if k in changed else word for k, word in enumerate(base)))
+    return texts
+
+
+@pytest.mark.parametrize("module, compare, length, edits", [(jaccard_join, "_similar", 200, (1, 1, 2, 3))])
+def test_a_large_group_of_variants_is_not_compared_pair_by_pair(documents, monkeypatch, module, compare, length, edits):
+    compared, links_of = [], getattr(module, compare)
+
+    def counted(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return links_of(pairs, *others)
+
+    monkeypatch.setattr(module, compare, counted)
+    texts = documents(*variants(random.Random(15), length, edits, 150))
+    if module is line_dedup:
+        left = drop_repeated_lines(texts).where("text != ''").count()
+    else:
+        left = near_duplicates(texts).select("class_id").distinct().count()
+    assert left == 1
+    assert sum(compared) < 10 * 150, compared
+
+
 def test_one_of_many_exact_copies_passes_line_dedup(spark, documents):
     text = "the first line of a copied text\n\nand its second line after a gap"
     cut = corpus_pipeline.cut_repeated_lines(spark, documents(text, text, "", None, text), "")
