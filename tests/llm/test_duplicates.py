@@ -172,7 +172,7 @@ def variants(rng, length, edits, copies):
     return texts
 
 
-@pytest.mark.parametrize("module, compare, length, edits", [(jaccard_join, "_similar", 200, (1, 1, 2, 3))])
+@pytest.mark.parametrize("module, compare, length, edits", [(jaccard_join, "_similar", 200, (1, 1, 2, 3)), (line_dedup, "_alike", 60, (1, 1, 3, 11))])
 def test_a_large_group_of_variants_is_not_compared_pair_by_pair(documents, monkeypatch, module, compare, length, edits):
     compared, links_of = [], getattr(module, compare)
 
